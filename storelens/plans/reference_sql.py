@@ -1,0 +1,50 @@
+"""Reference SQL of each report, in DuckDB's dialect, over the raw source
+tables registered as views under their own names (``shop_order_lines`` and
+so on). The test suite runs these as independent oracles."""
+
+from __future__ import annotations
+
+from storelens.plans import customers, operations, products, revenue
+
+REFERENCE_SQL: dict[str, str] = {
+    "table_counts": operations.TABLE_COUNTS_SQL,
+    "revenue_overview": revenue.REVENUE_OVERVIEW_SQL,
+    "order_status_mix": operations.ORDER_STATUS_MIX_SQL,
+    "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
+    "monthly_revenue_growth": revenue.MONTHLY_REVENUE_GROWTH_SQL,
+    "cumulative_revenue": revenue.CUMULATIVE_REVENUE_SQL,
+    "top_customers": customers.TOP_CUSTOMERS_SQL,
+    "repeat_vs_one_time": customers.REPEAT_VS_ONE_TIME_SQL,
+    "rfm_segments": customers.RFM_SEGMENTS_SQL,
+    "rfm_segments_all": customers.RFM_SEGMENTS_ALL_SQL,
+    "lapsed_customers": customers.LAPSED_CUSTOMERS_SQL,
+    "lapsed_customers_all": customers.LAPSED_CUSTOMERS_ALL_SQL,
+    "revenue_by_city": customers.REVENUE_BY_CITY_SQL,
+    "monthly_signups": customers.MONTHLY_SIGNUPS_SQL,
+    "top_products": products.TOP_PRODUCTS_SQL,
+    "category_performance": products.CATEGORY_PERFORMANCE_SQL,
+    "top_products_per_category": products.TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "never_ordered_products": products.NEVER_ORDERED_PRODUCTS_SQL,
+    "low_stock_demand": products.LOW_STOCK_DEMAND_SQL,
+    "product_cancel_rates": operations.PRODUCT_CANCEL_RATES_SQL,
+    "monthly_avg_order_value": revenue.MONTHLY_AVG_ORDER_VALUE_SQL,
+    "yearly_revenue": revenue.YEARLY_REVENUE_SQL,
+    "order_size_distribution": operations.ORDER_SIZE_DISTRIBUTION_SQL,
+    "executive_dashboard": operations.EXECUTIVE_DASHBOARD_SQL,
+    "clv_by_cohort": customers.CLV_BY_COHORT_SQL,
+    "repeat_rate_by_category": products.REPEAT_RATE_BY_CATEGORY_SQL,
+    "churned_customers": customers.churned_customers_sql("2025-09-26"),
+    "product_abc_classification": products.PRODUCT_ABC_CLASSIFICATION_SQL,
+    "high_risk_products": operations.HIGH_RISK_PRODUCTS_SQL,
+    "inventory_risk": products.INVENTORY_RISK_SQL,
+    "basket_affinity": products.BASKET_AFFINITY_SQL,
+    "seasonal_revenue": revenue.SEASONAL_REVENUE_SQL,
+    "acquisition_trend": customers.ACQUISITION_TREND_SQL,
+    "financial_impact_bad_orders": revenue.FINANCIAL_IMPACT_BAD_ORDERS_SQL,
+    "avg_time_to_second_purchase": customers.AVG_TIME_TO_SECOND_PURCHASE_SQL,
+    "return_cancel_trend": operations.RETURN_CANCEL_TREND_SQL,
+    "customer_profile": customers.CUSTOMER_PROFILE_SQL,
+    "product_profile": products.PRODUCT_PROFILE_SQL,
+    "monthly_kpi_trend": revenue.MONTHLY_KPI_TREND_SQL,
+    "monthly_category_revenue": revenue.MONTHLY_CATEGORY_REVENUE_SQL,
+}
