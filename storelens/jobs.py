@@ -184,3 +184,108 @@ def monthly_category_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_monthly_active_customers(spark: SparkSession, location: str) -> DataFrame:
     return customers.approx_monthly_active_customers(_shop(spark, location))
+
+
+# Load, validate and publish.
+
+SHOP_NAMESPACE = "shop"
+REPORTS_NAMESPACE = "shop_reports"
+
+
+def load_shop_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the four tables, typed as declared, into the shop namespace;
+    returns ``table_name, row_count`` counted from the published tables."""
+    from storelens.sources.publish import save_shop
+
+    return save_shop(spark, _shop(spark, location), SHOP_NAMESPACE)
+
+
+def check_constraints(spark: SparkSession, location: str) -> DataFrame:
+    """Violations of the declared constraints in the four source tables."""
+    from storelens.plans.quality import check_constraints as check
+    from storelens.sources.tables import SOURCE_TABLES
+
+    shop = _shop(spark, location)
+    tables = {
+        "categories": shop.categories,
+        "customers": shop.customers,
+        "products": shop.products,
+        "orders": shop.orders,
+    }
+    return check(tables, names=SOURCE_TABLES)
+
+
+def quarantine_order_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the order lines that keep the NOT NULL and status-length rules
+    as ``orders`` and the others, with their reason, as
+    ``order_lines_quarantine``; returns the quarantined lines."""
+    from storelens.plans.quality import split_order_lines
+    from storelens.sources.publish import publish_tables
+
+    publishable, quarantined = split_order_lines(_shop(spark, location).orders)
+    publish_tables(
+        spark,
+        {"orders": publishable, "order_lines_quarantine": quarantined},
+        SHOP_NAMESPACE,
+    )
+    return spark.table(f"{SHOP_NAMESPACE}.order_lines_quarantine")
+
+
+def _dump(spark: SparkSession, location: str):
+    from storelens.sources.dump import read_dump
+    from storelens.sources.tables import read_source
+
+    return read_dump(read_source(spark, location, "dump_lines"))
+
+
+def dump_categories(spark: SparkSession, location: str) -> DataFrame:
+    return _dump(spark, location)[0]["categories"]
+
+
+def dump_customers(spark: SparkSession, location: str) -> DataFrame:
+    return _dump(spark, location)[0]["customers"]
+
+
+def dump_products(spark: SparkSession, location: str) -> DataFrame:
+    return _dump(spark, location)[0]["products"]
+
+
+def dump_orders(spark: SparkSession, location: str) -> DataFrame:
+    return _dump(spark, location)[0]["orders"]
+
+
+def dump_rejected_lines(spark: SparkSession, location: str) -> DataFrame:
+    return _dump(spark, location)[1]
+
+
+def load_from_dump(spark: SparkSession, location: str) -> DataFrame:
+    """Parse the export scripts, quarantine unparsable lines, record the
+    constraint violations of the parsed tables and publish the four tables
+    into the shop namespace; returns ``table_name, row_count``."""
+    from storelens.plans.quality import check_constraints as check
+    from storelens.sources.publish import publish_tables
+
+    tables, rejected = _dump(spark, location)
+    publish_tables(
+        spark,
+        {
+            "dump_rejected_lines": rejected,
+            "dump_constraint_violations": check(tables, check_order_id=True),
+        },
+        SHOP_NAMESPACE,
+    )
+    return publish_tables(spark, tables, SHOP_NAMESPACE)
+
+
+def register_report_views(spark: SparkSession, location: str) -> DataFrame:
+    """Register the thirteen view reports as ``v_<name>`` and list them."""
+    from storelens.sources.publish import register_views
+
+    return register_views(_shop(spark, location))
+
+
+def publish_report_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    """Save all thirty-four reports as tables; returns their row counts."""
+    from storelens.sources.publish import publish_report_snapshots as publish
+
+    return publish(spark, _shop(spark, location), REPORTS_NAMESPACE, as_of=CHURN_AS_OF)

@@ -4,6 +4,7 @@ so on). The test suite runs these as independent oracles."""
 
 from __future__ import annotations
 
+from storelens.jobs import CHURN_AS_OF
 from storelens.plans import customers, operations, products, revenue
 
 REFERENCE_SQL: dict[str, str] = {
@@ -33,7 +34,7 @@ REFERENCE_SQL: dict[str, str] = {
     "executive_dashboard": operations.EXECUTIVE_DASHBOARD_SQL,
     "clv_by_cohort": customers.CLV_BY_COHORT_SQL,
     "repeat_rate_by_category": products.REPEAT_RATE_BY_CATEGORY_SQL,
-    "churned_customers": customers.churned_customers_sql("2025-09-26"),
+    "churned_customers": customers.churned_customers_sql(CHURN_AS_OF),
     "product_abc_classification": products.PRODUCT_ABC_CLASSIFICATION_SQL,
     "high_risk_products": operations.HIGH_RISK_PRODUCTS_SQL,
     "inventory_risk": products.INVENTORY_RISK_SQL,
