@@ -23,11 +23,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from storelens.model import ORDER_LINE_COLUMNS
 
-FEED_SCHEMA = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in ORDER_LINE_COLUMNS))
+_TYPES = {"bigint": LongType(), "int": IntegerType(), "date": DateType(), "string": StringType(), "timestamp": TimestampType()}
+FEED_SCHEMA = StructType([StructField(name, _TYPES[kind]) for name, kind in ORDER_LINE_COLUMNS])
 FEED_COLUMNS = [name for name, _ in ORDER_LINE_COLUMNS]
 INGEST_DAY = "ingest_day"
 
