@@ -126,10 +126,11 @@ def rfm_segments_all(shop: Shop) -> DataFrame:
     scored = quartile_scores(
         base,
         {
-            "_r": [F.desc("recency_days"), F.asc("customer_id")],
-            "_f": [F.asc("frequency"), F.asc("customer_id")],
-            "_m": [F.asc_nulls_first("monetary"), F.asc("customer_id")],
+            "_r": ("recency_days", True, False),
+            "_f": ("frequency", False, True),
+            "_m": ("monetary", False, True),
         },
+        tie_breaker="customer_id",
     )
     total = (F.col("_r") + F.col("_f") + F.col("_m")).cast("int")
     return scored.select(
