@@ -83,9 +83,19 @@ def is_bad(status: Column | str = "status") -> Column:
     return F.coalesce(status.isin(*BAD_STATUSES), F.lit(False))
 
 
-def month_key(day: Column | str) -> Column:
-    """The calendar month of a date as a sortable ``yyyy-MM`` string."""
-    return F.date_format(day, "yyyy-MM")
+def month_start(day: Column | str) -> Column:
+    """The first day of a date's calendar month.
+
+    Reports group lines on this date rather than on the formatted month: it
+    is a plain integer to hash and compare, and the text label is built only
+    for the few grouped rows (:func:`month_label`).
+    """
+    return F.trunc(F.col(day) if isinstance(day, str) else day, "MM")
+
+
+def month_label(month: Column | str) -> Column:
+    """A month (any day of it) as the reports' ``yyyy-MM`` text."""
+    return F.date_format(month, "yyyy-MM")
 
 
 def realised_lines(orders: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.numeric import pct, pct_sql, ratio, ratio_sql
-from storelens.model import BAD_SQL, REALISED_SQL, Shop, is_realised, month_key, realised_lines
+from storelens.model import BAD_SQL, REALISED_SQL, Shop, is_realised, month_label, month_start, realised_lines
 from storelens.operators.ranking import quartile_scores
 from storelens.operators.rollups import money, priced_rollup
 
@@ -254,9 +254,9 @@ FROM r ORDER BY realised_revenue DESC NULLS LAST, city NULLS FIRST
 
 
 def _signups(shop: Shop) -> DataFrame:
-    return shop.customers.groupBy(month_key("join_date").alias("signup_month")).agg(
+    return shop.customers.groupBy(month_start("join_date").alias("_month")).agg(
         F.count(F.lit(1)).alias("new_customers")
-    )
+    ).select(month_label("_month").alias("signup_month"), "new_customers")
 
 
 def monthly_signups(shop: Shop) -> DataFrame:
@@ -313,20 +313,20 @@ def clv_by_cohort(shop: Shop) -> DataFrame:
         "customer_id",
         "product_id",
         "quantity",
-        month_key("_first").alias("cohort_month"),
-        month_key("order_date").alias("_order_month"),
+        month_start("_first").alias("_cohort"),
+        month_start("order_date").alias("_order_month"),
         F.timestamp_diff("MONTH", F.col("_first"), F.col("order_date"))
         .cast("bigint")
         .alias("month_index"),
     )
-    keys = ["cohort_month", "_order_month", "month_index"]
+    keys = ["_cohort", "_order_month", "month_index"]
     rolled = priced_rollup(dated, shop.products, [*keys, "customer_id"])
     per_buyer = rolled.groupBy(*keys, "customer_id").agg(F.sum("amount").alias("amount"))
     groups = per_buyer.groupBy(*keys).agg(
         F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("buyers")
     )
     return groups.select(
-        "cohort_month",
+        month_label("_cohort").alias("cohort_month"),
         "month_index",
         money("revenue").alias("revenue"),
         ratio("revenue", "buyers", 2).alias("revenue_per_customer"),
@@ -426,12 +426,13 @@ def approx_monthly_active_customers(shop: Shop, relative_error: float = 0.01) ->
     the given relative standard deviation); unknown customers count."""
     return (
         realised_lines(shop.orders)
-        .groupBy(month_key("order_date").alias("order_month"))
+        .groupBy(month_start("order_date").alias("_month"))
         .agg(
             F.approx_count_distinct("customer_id", rsd=relative_error)
             .cast("double")
             .alias("active_customers_estimate")
         )
+        .select(month_label("_month").alias("order_month"), "active_customers_estimate")
         .orderBy("order_month")
     )
 

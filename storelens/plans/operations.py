@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.numeric import pct, pct_sql, ratio, ratio_sql
-from storelens.model import BAD_SQL, REALISED_SQL, Shop, is_bad, is_realised, month_key, realised_lines
+from storelens.model import (
+    BAD_SQL,
+    REALISED_SQL,
+    Shop,
+    is_bad,
+    is_realised,
+    month_label,
+    month_start,
+    realised_lines,
+)
 from storelens.operators.rollups import money, priced_rollup
 
 # Quantity buckets: label and inclusive bounds; anything else is the last label.
@@ -187,11 +196,11 @@ FROM l, r
 
 def return_cancel_trend(shop: Shop) -> DataFrame:
     """Per order month, all lines: line count, bad lines and their rate."""
-    per_month = shop.orders.groupBy(month_key("order_date").alias("month")).agg(
+    per_month = shop.orders.groupBy(month_start("order_date").alias("_month")).agg(
         F.count(F.lit(1)).alias("total_orders"), F.count_if(is_bad()).alias("bad_orders")
     )
     return per_month.select(
-        "month", "total_orders", "bad_orders", pct("bad_orders", "total_orders").alias("bad_rate_pct")
+        month_label("_month").alias("month"), "total_orders", "bad_orders", pct("bad_orders", "total_orders").alias("bad_rate_pct")
     ).orderBy("month")
 
 

@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.numeric import pct, pct_sql, ratio, ratio_sql
-from storelens.model import BAD_SQL, REALISED_SQL, Shop, is_bad, is_realised, month_key, realised_lines
+from storelens.model import (
+    BAD_SQL,
+    REALISED_SQL,
+    Shop,
+    is_bad,
+    is_realised,
+    month_label,
+    month_start,
+    realised_lines,
+)
 from storelens.operators.rollups import money, priced_rollup
 
 
@@ -55,13 +64,13 @@ FROM t
 
 def _monthly(shop: Shop) -> DataFrame:
     rolled = priced_rollup(
-        realised_lines(shop.orders), shop.products, [month_key("order_date").alias("order_month")]
+        realised_lines(shop.orders), shop.products, [month_start("order_date").alias("_month")]
     )
-    return rolled.groupBy("order_month").agg(
+    return rolled.groupBy("_month").agg(
         F.sum("lines").alias("lines"),
         F.sum("amount").alias("revenue"),
         F.sum("priced_lines").alias("priced_lines"),
-    )
+    ).select(month_label("_month").alias("order_month"), "lines", "revenue", "priced_lines")
 
 
 def monthly_revenue(shop: Shop) -> DataFrame:
@@ -254,12 +263,11 @@ SELECT 'Percentage Lost', {pct_sql('lost0', 'total', n_scale=2, d_scale=2)} FROM
 def monthly_kpi_trend(shop: Shop) -> DataFrame:
     """Per order month: all lines, bad lines and their rate (no join); realised
     lines with a known product and their revenue; distinct realised buyers."""
-    month = month_key("order_date").alias("order_month")
-    counts = shop.orders.groupBy(month).agg(
+    counts = shop.orders.groupBy(month_start("order_date").alias("_month")).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(is_bad()).alias("bad_orders"),
         F.count_distinct(F.when(is_realised(), F.col("customer_id"))).alias("active_customers"),
-    )
+    ).select(month_label("_month").alias("order_month"), "total_orders", "bad_orders", "active_customers")
     sales = _monthly(shop)
     return counts.join(sales, "order_month", "left").select(
         "order_month",
@@ -295,17 +303,19 @@ def monthly_category_revenue(shop: Shop) -> DataFrame:
     rolled = priced_rollup(
         realised_lines(shop.orders),
         shop.products,
-        [month_key("order_date").alias("order_month")],
+        [month_start("order_date").alias("_month")],
         product_columns=["category_id"],
     )
-    per_category = rolled.groupBy("order_month", "category_id").agg(
+    per_category = rolled.groupBy("_month", "category_id").agg(
         F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("amount").alias("revenue")
     )
     named = per_category.join(shop.categories.select("category_id", "category_name"), "category_id")
-    return named.groupBy("order_month", "category_name").agg(
+    return named.groupBy("_month", "category_name").agg(
         F.sum("lines").alias("orders"),
         F.sum("units").alias("units_sold"),
         money(F.sum("revenue")).alias("realised_revenue"),
+    ).select(
+        month_label("_month").alias("order_month"), "category_name", "orders", "units_sold", "realised_revenue"
     ).orderBy("order_month", "category_name")
 
 

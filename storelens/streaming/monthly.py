@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.numeric import pct
-from storelens.model import is_bad, is_realised, month_key
+from storelens.model import is_bad, is_realised, month_label, month_start
 from storelens.operators.rollups import money
 
 
@@ -26,17 +26,17 @@ def monthly_revenue_state(feed: DataFrame, products: DataFrame) -> DataFrame:
     when its measured size allows and shuffles it otherwise.
     """
     priced = feed.where(is_realised()).join(products.select("product_id", "price"), "product_id")
-    return priced.groupBy(month_key("order_date").alias("order_month")).agg(
+    return priced.groupBy(month_start("order_date").alias("_month")).agg(
         F.count(F.lit(1)).alias("orders_placed"),
         F.sum(F.col("quantity") * F.col("price")).alias("realised_revenue"),
-    )
+    ).select(month_label("_month").alias("order_month"), "orders_placed", "realised_revenue")
 
 
 def return_cancel_state(feed: DataFrame) -> DataFrame:
     """Streaming line counts and bad-line counts per order month."""
-    return feed.groupBy(month_key("order_date").alias("month")).agg(
+    return feed.groupBy(month_start("order_date").alias("_month")).agg(
         F.count(F.lit(1)).alias("total_orders"), F.count_if(is_bad()).alias("bad_orders")
-    )
+    ).select(month_label("_month").alias("month"), "total_orders", "bad_orders")
 
 
 def start_complete_table(
