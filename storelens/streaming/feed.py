@@ -6,9 +6,12 @@ partitioned by ingest day, dropping exact resent copies:
 
 - copies inside one micro-batch are removed with ``dropDuplicates``;
 - copies of rows published by earlier batches are removed with a null-safe
-  anti-join against the published table, read only for the ingest days the
-  batch touches (a resent copy carries the same ``ingested_at``, so it can
-  only collide within its own day);
+  anti-join against the published table. A resent copy carries the same
+  ``ingested_at`` as its original, so only published rows inside the batch's
+  own ``ingested_at`` range can collide: the read is pruned to the batch's
+  ingest-day partitions and, through Parquet min/max statistics of files
+  written in arrival order, to the row groups of that time range. Each batch
+  therefore reads about as much as it writes, not whole days;
 - because of that anti-join, replaying a batch after a failure writes
   nothing twice, and the checkpoint makes a restart resume where it stopped.
 
@@ -64,18 +67,33 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
     )
     published = _published(spark, table_path)
     if published is not None:
-        # The distinct ingest days of one batch: bounded by the calendar.
-        days = [row[0] for row in fresh.select(INGEST_DAY).distinct().collect()]
-        if not days:
+        # One row: the batch's arrival range and its distinct ingest days,
+        # whose number is bounded by the calendar.
+        span = fresh.agg(
+            F.min("ingested_at").alias("first"),
+            F.max("ingested_at").alias("last"),
+            F.collect_set(INGEST_DAY).alias("days"),
+            F.count_if(F.col("ingested_at").isNull()).alias("unstamped"),
+        ).first()
+        if not span["days"] and not span["unstamped"]:
             return
-        earlier = published.where(F.col(INGEST_DAY).isin(days)).select(*FEED_COLUMNS, INGEST_DAY)
+        in_range = F.col(INGEST_DAY).isin(span["days"]) & F.col("ingested_at").between(
+            F.lit(span["first"]), F.lit(span["last"])
+        )
+        if span["unstamped"]:
+            in_range = in_range | F.col("ingested_at").isNull()
+        earlier = published.where(in_range).select(*FEED_COLUMNS, INGEST_DAY)
         same = reduce(
             lambda acc, name: acc & fresh[name].eqNullSafe(earlier[name]),
             FEED_COLUMNS[1:],
             fresh[FEED_COLUMNS[0]].eqNullSafe(earlier[FEED_COLUMNS[0]]),
         )
-        fresh = fresh.join(earlier, same & (fresh[INGEST_DAY] == earlier[INGEST_DAY]), "left_anti")
-    fresh.write.mode("append").partitionBy(INGEST_DAY).parquet(table_path)
+        fresh = fresh.join(earlier, same & fresh[INGEST_DAY].eqNullSafe(earlier[INGEST_DAY]), "left_anti")
+    # Arrival order inside each file keeps its ingested_at statistics tight
+    # for the pruning above; sorting within tasks needs no shuffle.
+    fresh.sortWithinPartitions(INGEST_DAY, "ingested_at").write.mode("append").partitionBy(
+        INGEST_DAY
+    ).parquet(table_path)
 
 
 def start_ingest(

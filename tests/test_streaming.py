@@ -85,3 +85,21 @@ def test_stream_return_cancel_trend_equals_batch_report(spark, scratch):
 
     got = [tuple(r) for r in monthly.read_return_cancel_trend(spark, _run(spark, scratch, start)).collect()]
     assert got == [tuple(r) for r in operations.return_cancel_trend(shop).collect()]
+
+
+def test_replays_with_unstamped_and_resent_lines_add_nothing(spark, scratch):
+    table = os.path.join(scratch, "table")
+    # Made-up lines: one without an arrival time, one resent a day later
+    # inside a batch whose arrival range also covers a new line.
+    unstamped = (8, 15, 100, 1, dt.date(2024, 3, 3), "Delivered", None)
+    first = FIRST + [unstamped]
+    feed.append_new_lines(_lines(spark, first), table)
+    feed.append_new_lines(_lines(spark, [unstamped]), table)
+    later = [FIRST[1], (9, 16, 101, 2, dt.date(2024, 3, 4), "Shipped", T0 + dt.timedelta(days=2))]
+    feed.append_new_lines(_lines(spark, later), table)
+    feed.append_new_lines(_lines(spark, later), table)
+    got = sorted(feed.published_lines(spark, table).collect(), key=lambda r: (r.order_id, r.product_id))
+    assert len(got) == len(set(first + later))
+    assert sorted(set(tuple(r) for r in got), key=lambda r: (r[0], r[2])) == sorted(
+        set(first + later), key=lambda r: (r[0], r[2])
+    )
