@@ -42,6 +42,7 @@ _TYPES = {"bigint": LongType(), "int": IntegerType(), "date": DateType(), "strin
 FEED_SCHEMA = StructType([StructField(name, _TYPES[kind]) for name, kind in ORDER_LINE_COLUMNS])
 FEED_COLUMNS = [name for name, _ in ORDER_LINE_COLUMNS]
 INGEST_DAY = "ingest_day"
+PUBLISHED_SCHEMA = StructType([*FEED_SCHEMA.fields, StructField(INGEST_DAY, DateType())])
 
 
 def order_feed(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,9 +53,21 @@ def order_feed(spark: SparkSession, landing: str, files_per_batch: int | None =
     return reader.parquet(landing)
 
 
-def _published(spark: SparkSession, table_path: str) -> DataFrame | None:
+# Folder name Spark gives the partition of rows whose ingest day is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _published_days(spark: SparkSession, table_path: str, days: list[str]) -> DataFrame | None:
+    """Published rows in the given ingest-day partitions, or None if none exist.
+
+    Only those partition folders are listed (one glob over the days), so the
+    cost of a batch does not grow with the history of the table.
+    """
+    if not days:
+        return None
+    pattern = f"{table_path}/{INGEST_DAY}={{{','.join(sorted(days))}}}"
     try:
-        return spark.read.parquet(table_path)
+        return spark.read.schema(PUBLISHED_SCHEMA).option("basePath", table_path).parquet(pattern)
     except AnalysisException:
         return None
 
@@ -65,19 +78,21 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
     fresh = batch.select(*FEED_COLUMNS).dropDuplicates().withColumn(
         INGEST_DAY, F.to_date("ingested_at")
     )
-    published = _published(spark, table_path)
+    # One row: the batch's arrival range and its distinct ingest days, whose
+    # number is bounded by the calendar. Taken from the raw batch, which has
+    # the same range as its deduplicated rows, so it needs no shuffle.
+    span = batch.agg(
+        F.min("ingested_at").alias("first"),
+        F.max("ingested_at").alias("last"),
+        F.collect_set(F.date_format("ingested_at", "yyyy-MM-dd")).alias("days"),
+        F.count_if(F.col("ingested_at").isNull()).alias("unstamped"),
+    ).first()
+    if not span["days"] and not span["unstamped"]:
+        return
+    days = list(span["days"]) + ([NULL_PARTITION] if span["unstamped"] else [])
+    published = _published_days(spark, table_path, days)
     if published is not None:
-        # One row: the batch's arrival range and its distinct ingest days,
-        # whose number is bounded by the calendar.
-        span = fresh.agg(
-            F.min("ingested_at").alias("first"),
-            F.max("ingested_at").alias("last"),
-            F.collect_set(INGEST_DAY).alias("days"),
-            F.count_if(F.col("ingested_at").isNull()).alias("unstamped"),
-        ).first()
-        if not span["days"] and not span["unstamped"]:
-            return
-        in_range = F.col(INGEST_DAY).isin(span["days"]) & F.col("ingested_at").between(
+        in_range = F.col("ingested_at").between(
             F.lit(span["first"]), F.lit(span["last"])
         )
         if span["unstamped"]:
