@@ -186,6 +186,18 @@ def approx_monthly_active_customers(spark: SparkSession, location: str) -> DataF
     return customers.approx_monthly_active_customers(_shop(spark, location))
 
 
+def monthly_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    return customers.monthly_cohort_retention(_shop(spark, location))
+
+
+def category_abc_classification(spark: SparkSession, location: str) -> DataFrame:
+    return products.category_abc_classification(_shop(spark, location))
+
+
+def customer_order_value_bands(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.customer_order_value_bands(_shop(spark, location))
+
+
 # Load, validate and publish.
 
 SHOP_NAMESPACE = "shop"

@@ -350,6 +350,62 @@ FROM g ORDER BY cohort_month, month_index
 """
 
 
+
+def monthly_cohort_retention(shop: Shop) -> DataFrame:
+    """Share of each first-purchase cohort that buys again in each later month.
+
+    A customer's cohort is the calendar month of their first realised line.
+    ``month_index`` counts calendar months from the cohort month to a month in
+    which the customer has a realised line; index 0 is the cohort month itself,
+    so its retention is 100%. ``retention_pct`` is the share of the cohort's
+    customers active in that month. Months in which no one in a cohort buys
+    are absent.
+
+    Each customer's active months are gathered as a set. Its size is bounded
+    by the calendar, not by the customer's line count, and it is combined
+    map-side, so a customer holding a large share of all lines reaches the
+    shuffle as one short row.
+    """
+    months = (
+        realised_lines(shop.orders)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.collect_set(month_start("order_date")).alias("_months"))
+    )
+    spans = months.select(
+        F.array_min("_months").alias("_cohort"), F.explode("_months").alias("_month")
+    )
+    counts = spans.groupBy("_cohort", "_month").agg(F.count(F.lit(1)).alias("active_customers"))
+    # One row per cohort and month: small enough for a window per cohort.
+    size = F.max(F.when(F.col("_month") == F.col("_cohort"), F.col("active_customers"))).over(
+        Window.partitionBy("_cohort")
+    )
+    return (
+        counts.withColumn("cohort_customers", size)
+        .select(
+            month_label("_cohort").alias("cohort_month"),
+            F.months_between("_month", "_cohort").cast("int").alias("month_index"),
+            "cohort_customers",
+            "active_customers",
+            pct("active_customers", "cohort_customers").alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "month_index")
+    )
+
+
+MONTHLY_COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month
+           FROM shop_order_lines WHERE {REALISED_SQL} AND customer_id IS NOT NULL),
+c AS (SELECT customer_id, MIN(month) AS cohort FROM m GROUP BY 1),
+g AS (SELECT c.cohort, m.month, COUNT(*) AS active FROM m JOIN c USING (customer_id) GROUP BY 1, 2),
+s AS (SELECT *, MAX(CASE WHEN month = cohort THEN active END) OVER (PARTITION BY cohort) AS size FROM g)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+       CAST(12 * (year(month) - year(cohort)) + month(month) - month(cohort) AS INTEGER) AS month_index,
+       size AS cohort_customers, active AS active_customers,
+       {pct_sql('active', 'size')} AS retention_pct
+FROM s ORDER BY cohort_month, month_index
+"""
+
 def churned_customers(
     shop: Shop, as_of: dt.date | str | None = None, inactive_days: int = 90
 ) -> DataFrame:

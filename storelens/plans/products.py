@@ -210,21 +210,53 @@ def product_abc_classification(shop: Shop, a: tuple = (4, 5), b: tuple = (19, 20
     ordered = global_order(
         sales, [F.desc_nulls_last("revenue"), F.asc("product_id")], running="revenue"
     )
+    return ordered.select(
+        "product_id",
+        "product_name",
+        "category_name",
+        "revenue",
+        "units_sold",
+        *_abc_columns(a, b),
+    )
+
+
+def _abc_columns(a: tuple, b: tuple) -> list[Column]:
+    """``cumulative_pct`` and ``abc_class`` from :func:`global_order`'s running
+    and total revenue, with class bounds ``a`` and ``b`` as fractions."""
     running, total = F.col("_running"), F.col("_total")
-    share_pct = F.when(total != 0, pct(running, total))
     klass = (
         F.when(_share_at_most(running, total, *a), F.lit(ABC_A))
         .when(_share_at_most(running, total, *b), F.lit(ABC_B))
         .otherwise(F.lit(ABC_C))
     )
+    return [F.when(total != 0, pct(running, total)).alias("cumulative_pct"), klass.alias("abc_class")]
+
+
+def category_abc_classification(shop: Shop, a: tuple = (4, 5), b: tuple = (19, 20)) -> DataFrame:
+    """Pareto class of every category with a realised sale, for assortment
+    reviews at category level.
+
+    Categories are grouped by name, like the other category reports, and
+    ordered by realised revenue descending (ties by name); the class bounds
+    are those of :func:`product_abc_classification`. ``products_sold`` counts
+    the category's products with a realised line.
+    """
+    sales = (
+        _product_sales(shop)
+        .join(_categories(shop), "category_id")
+        .groupBy("category_name")
+        .agg(
+            F.sum("amount").alias("_amount"),
+            F.sum("units").alias("units_sold"),
+            F.count(F.lit(1)).alias("products_sold"),
+        )
+        .select("category_name", money("_amount").alias("revenue"), "units_sold", "products_sold")
+    )
+    ordered = global_order(
+        sales, [F.desc_nulls_last("revenue"), F.asc_nulls_first("category_name")], running="revenue"
+    )
     return ordered.select(
-        "product_id",
-        "product_name",
-        "category_name",
-        "revenue",
-        "units_sold",
-        share_pct.alias("cumulative_pct"),
-        klass.alias("abc_class"),
+        "category_name", "revenue", "units_sold", "products_sold", *_abc_columns(a, b)
     )
 
 
@@ -251,6 +283,29 @@ FROM s
 """
 
 
+CATEGORY_ABC_CLASSIFICATION_SQL = f"""
+WITH p AS (
+  SELECT c.category_name, p.product_id, SUM(l.quantity * p.price) AS revenue, SUM(l.quantity) AS units
+  FROM shop_order_lines l JOIN shop_products p USING (product_id)
+  JOIN shop_categories c ON c.category_id = p.category_id
+  WHERE {REALISED_SQL.replace('status', 'l.status')}
+  GROUP BY c.category_name, p.product_id),
+r AS (SELECT category_name, SUM(revenue) AS revenue, SUM(units) AS units, COUNT(*) AS products
+      FROM p GROUP BY category_name),
+s AS (SELECT *, SUM(revenue) OVER (ORDER BY revenue DESC NULLS LAST, category_name NULLS FIRST
+                                   ROWS UNBOUNDED PRECEDING) AS running,
+             SUM(revenue) OVER () AS total FROM r)
+SELECT category_name, CAST(revenue AS DECIMAL(38,2)) AS revenue, CAST(units AS BIGINT) AS units_sold,
+       products AS products_sold,
+       {pct_sql('running', 'total', n_scale=2, d_scale=2)} AS cumulative_pct,
+       CASE WHEN total > 0 AND running * 5 <= total * 4 THEN 'A (Top 80%)'
+            WHEN total < 0 AND running * 5 >= total * 4 THEN 'A (Top 80%)'
+            WHEN total > 0 AND running * 20 <= total * 19 THEN 'B (80-95%)'
+            WHEN total < 0 AND running * 20 >= total * 19 THEN 'B (80-95%)'
+            ELSE 'C (Bottom 5%)' END AS abc_class
+FROM s
+"""
+
 def inventory_risk(
     shop: Shop, critical_days: int = 7, reorder_days: int = 14, min_active_days: int = 30
 ) -> DataFrame:

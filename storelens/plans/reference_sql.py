@@ -48,4 +48,7 @@ REFERENCE_SQL: dict[str, str] = {
     "product_profile": products.PRODUCT_PROFILE_SQL,
     "monthly_kpi_trend": revenue.MONTHLY_KPI_TREND_SQL,
     "monthly_category_revenue": revenue.MONTHLY_CATEGORY_REVENUE_SQL,
+    "monthly_cohort_retention": customers.MONTHLY_COHORT_RETENTION_SQL,
+    "category_abc_classification": products.CATEGORY_ABC_CLASSIFICATION_SQL,
+    "customer_order_value_bands": revenue.CUSTOMER_ORDER_VALUE_BANDS_SQL,
 }

@@ -328,3 +328,95 @@ JOIN shop_categories c ON c.category_id = p.category_id
 WHERE {REALISED_SQL.replace('status', 'l.status')}
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+# Lower bounds of the order-value bands, in currency units; values below the
+# first bound (refunds and corrections) form their own band.
+ORDER_VALUE_BAND_FLOORS = (0, 50, 100, 250, 500, 1000, 2500, 5000, 10000)
+BELOW_FIRST_BAND = "below 0"
+
+
+def _band_label(i: int) -> str:
+    floors = ORDER_VALUE_BAND_FLOORS
+    if i + 1 < len(floors):
+        return f"{floors[i]}-{floors[i + 1]}"
+    return f"{floors[i]} and above"
+
+
+def customer_order_value_bands(shop: Shop) -> DataFrame:
+    """Orders, buyers and realised revenue per band of order value.
+
+    An order is the realised lines sharing an order id and customer, and its
+    value is the sum of their priced amounts (lines of unknown products drop
+    out, as everywhere; an order with no priced line has no value and no
+    band). Bands are ``[floor, next floor)`` over
+    :data:`ORDER_VALUE_BAND_FLOORS`. The line-grain average order value
+    cannot show this spread. ``customers`` counts distinct buyers with an
+    order in the band, ``revenue_share_pct`` the band's share of all banded
+    revenue. Only bands with orders appear, lowest first.
+
+    Lines are priced where they are (the product table is broadcast when
+    its measured size allows) and order totals are formed in one shuffle on
+    the order key, combined map-side. Pre-summing per order and product
+    first, as other reports do, would add a shuffle without shrinking the
+    data, since an order holds few lines per product.
+    """
+    keys = ["order_id", "customer_id"]
+    priced = realised_lines(shop.orders).join(shop.products.select("product_id", "price"), "product_id")
+    orders = (
+        priced.groupBy(*keys)
+        .agg(F.sum(F.col("quantity") * F.col("price")).alias("value"))
+        .where(F.col("value").isNotNull())
+    )
+    band = F.lit(-1)
+    for i, floor in enumerate(ORDER_VALUE_BAND_FLOORS):
+        band = F.when(F.col("value") >= floor, F.lit(i)).otherwise(band)
+    per_buyer = (
+        orders.withColumn("_band", band)
+        .groupBy("_band", "customer_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("value"))
+    )
+    bands = per_buyer.groupBy("_band").agg(
+        F.sum("orders").alias("orders"),
+        F.count("customer_id").alias("customers"),
+        F.sum("value").alias("revenue"),
+    )
+    label = F.lit(BELOW_FIRST_BAND)
+    for i in range(len(ORDER_VALUE_BAND_FLOORS)):
+        label = F.when(F.col("_band") == i, F.lit(_band_label(i))).otherwise(label)
+    # At most one row per band: the overall total is a window over a handful of rows.
+    total = F.sum("revenue").over(Window.partitionBy())
+    return bands.select(
+        label.alias("value_band"),
+        "orders",
+        "customers",
+        money("revenue").alias("realised_revenue"),
+        ratio("revenue", "orders", 2).alias("avg_order_value"),
+        F.when(total != 0, pct("revenue", total)).alias("revenue_share_pct"),
+        "_band",
+    ).orderBy("_band").drop("_band")
+
+
+def _band_case_sql() -> str:
+    floors = ORDER_VALUE_BAND_FLOORS
+    whens = " ".join(
+        f"WHEN value >= {floors[i]} THEN {i}" for i in reversed(range(len(floors)))
+    )
+    labels = " ".join(f"WHEN {i} THEN '{_band_label(i)}'" for i in range(len(floors)))
+    return f"CASE {whens} ELSE -1 END", f"CASE band {labels} ELSE '{BELOW_FIRST_BAND}' END"
+
+
+CUSTOMER_ORDER_VALUE_BANDS_SQL = f"""
+WITH o AS (SELECT l.order_id, l.customer_id, SUM(l.quantity * p.price) AS value
+           FROM shop_order_lines l JOIN shop_products p USING (product_id)
+           WHERE {REALISED_SQL.replace('status', 'l.status')}
+           GROUP BY l.order_id, l.customer_id),
+b AS (SELECT {_band_case_sql()[0]} AS band, customer_id, value FROM o WHERE value IS NOT NULL),
+g AS (SELECT band, COUNT(*) AS orders, COUNT(DISTINCT customer_id) AS customers, SUM(value) AS revenue
+      FROM b GROUP BY band)
+SELECT {_band_case_sql()[1]} AS value_band, orders, customers,
+       CAST(revenue AS DECIMAL(38,2)) AS realised_revenue,
+       {ratio_sql('revenue', 'orders', 2, n_scale=2)} AS avg_order_value,
+       {pct_sql('revenue', 'SUM(revenue) OVER ()', n_scale=2, d_scale=2)} AS revenue_share_pct
+FROM g ORDER BY band
+"""

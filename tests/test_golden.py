@@ -177,3 +177,47 @@ def test_variants(spark):
     clean = make_shop(spark, ORDERS[:7])
     impact = dict(rows(R.financial_impact_bad_orders(clean), "metric", "value"))
     assert impact["Revenue Lost to Returns/Cancellations"] is None and impact["Percentage Lost"] == D("0.00")
+
+
+def test_cohort_retention(shop):
+    # Customer 4 only cancels, so has no cohort; customer 1 skips March.
+    got = rows(
+        C.monthly_cohort_retention(shop),
+        "cohort_month", "month_index", "cohort_customers", "active_customers", "retention_pct",
+    )
+    assert got == [
+        ("2023-01", 0, 2, 2, D("100.00")),
+        ("2023-01", 1, 2, 2, D("100.00")),
+        ("2023-01", 3, 2, 1, D("50.00")),
+        ("2023-04", 0, 1, 1, D("100.00")),
+    ]
+
+
+def test_category_abc(shop):
+    got = sorted(
+        rows(
+            P.category_abc_classification(shop),
+            "category_name", "revenue", "units_sold", "products_sold", "cumulative_pct", "abc_class",
+        ),
+        key=lambda r: r[4],
+    )
+    # Tools reaches exactly 80% of revenue, the inclusive bound of class A.
+    assert got == [
+        ("Tools", D("800.00"), 60, 2, D("80.00"), P.ABC_A),
+        ("Garden", D("200.00"), 32, 2, D("100.00"), P.ABC_C),
+    ]
+
+
+def test_order_value_bands(spark):
+    # A refund line (negative quantity) and a line of an unknown product.
+    shop = make_shop(spark, ORDERS + [(10, 5, 2, -3, "2023-05-02", "Delivered"), (11, 5, 99, 1, "2023-05-03", "Delivered")])
+    got = rows(
+        R.customer_order_value_bands(shop),
+        "value_band", "orders", "customers", "realised_revenue", "avg_order_value", "revenue_share_pct",
+    )
+    assert got == [
+        ("below 0", 1, 1, D("-60.00"), D("-60.00"), D("-6.38")),
+        ("50-100", 3, 2, D("200.00"), D("66.67"), D("21.28")),
+        ("100-250", 2, 1, D("250.00"), D("125.00"), D("26.60")),
+        ("250-500", 2, 2, D("550.00"), D("275.00"), D("58.51")),
+    ]

@@ -15,6 +15,7 @@ ORDERED = {
     "low_stock_demand", "product_cancel_rates", "monthly_avg_order_value", "yearly_revenue",
     "order_size_distribution", "seasonal_revenue", "acquisition_trend", "return_cancel_trend",
     "monthly_kpi_trend", "monthly_category_revenue", "top_products_per_category",
+    "monthly_cohort_retention", "customer_order_value_bands",
 }
 
 
@@ -29,7 +30,12 @@ def test_report_matches_reference(spark, name, scale):
 
 
 @pytest.mark.parametrize(
-    "name", ["rfm_segments_all", "product_abc_classification", "clv_by_cohort", "basket_affinity", "customer_profile"]
+    "name",
+    [
+        "rfm_segments_all", "product_abc_classification", "clv_by_cohort", "basket_affinity",
+        "customer_profile", "monthly_cohort_retention", "category_abc_classification",
+        "customer_order_value_bands",
+    ],
 )
 def test_scaled_reports_match_reference(spark, name):
     location = data_dir("sf0.01")
