@@ -198,6 +198,10 @@ def customer_order_value_bands(spark: SparkSession, location: str) -> DataFrame:
     return revenue.customer_order_value_bands(_shop(spark, location))
 
 
+def category_revenue_growth(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.category_revenue_growth(_shop(spark, location))
+
+
 # Load, validate and publish.
 
 SHOP_NAMESPACE = "shop"

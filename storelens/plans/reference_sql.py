@@ -51,4 +51,5 @@ REFERENCE_SQL: dict[str, str] = {
     "monthly_cohort_retention": customers.MONTHLY_COHORT_RETENTION_SQL,
     "category_abc_classification": products.CATEGORY_ABC_CLASSIFICATION_SQL,
     "customer_order_value_bands": revenue.CUSTOMER_ORDER_VALUE_BANDS_SQL,
+    "category_revenue_growth": revenue.CATEGORY_REVENUE_GROWTH_SQL,
 }

@@ -297,9 +297,9 @@ FROM c LEFT JOIN m USING (order_month) ORDER BY c.order_month
 """
 
 
-def monthly_category_revenue(shop: Shop) -> DataFrame:
-    """Realised lines, units and revenue per order month and category name
-    (names compared exactly; category ids sharing a name merge)."""
+def _monthly_category(shop: Shop) -> DataFrame:
+    """Realised lines, units and unrounded revenue per month start
+    (``_month``) and category name."""
     rolled = priced_rollup(
         realised_lines(shop.orders),
         shop.products,
@@ -313,12 +313,57 @@ def monthly_category_revenue(shop: Shop) -> DataFrame:
     return named.groupBy("_month", "category_name").agg(
         F.sum("lines").alias("orders"),
         F.sum("units").alias("units_sold"),
-        money(F.sum("revenue")).alias("realised_revenue"),
-    ).select(
-        month_label("_month").alias("order_month"), "category_name", "orders", "units_sold", "realised_revenue"
+        F.sum("revenue").alias("revenue"),
+    )
+
+
+def monthly_category_revenue(shop: Shop) -> DataFrame:
+    """Realised lines, units and revenue per order month and category name
+    (names compared exactly; category ids sharing a name merge)."""
+    return _monthly_category(shop).select(
+        month_label("_month").alias("order_month"),
+        "category_name",
+        "orders",
+        "units_sold",
+        money("revenue").alias("realised_revenue"),
     ).orderBy("order_month", "category_name")
 
 
+def category_revenue_growth(shop: Shop) -> DataFrame:
+    """Month-over-month growth of realised revenue per category name.
+
+    ``prev_month_revenue`` is the category's revenue in the immediately
+    preceding calendar month, NULL when it had no realised sale then, so a
+    category that pauses restarts without a growth figure instead of being
+    compared with an older month. ``mom_growth_pct`` is the exact growth
+    percentage, NULL when the previous revenue is NULL or 0.
+
+    The window runs per category over the (month, category) grid, which is
+    already aggregated and grows with the calendar, not with the lines.
+    """
+    monthly = _monthly_category(shop).select(
+        "_month", "category_name", money("revenue").alias("realised_revenue")
+    )
+    by_category = Window.partitionBy("category_name").orderBy("_month")
+    previous = F.when(
+        F.lag("_month").over(by_category) == F.add_months("_month", -1),
+        F.lag("realised_revenue").over(by_category),
+    )
+    return (
+        monthly.withColumn("prev_month_revenue", previous)
+        .select(
+            month_label("_month").alias("order_month"),
+            "category_name",
+            "realised_revenue",
+            "prev_month_revenue",
+            pct(F.col("realised_revenue") - F.col("prev_month_revenue"), F.col("prev_month_revenue")).alias(
+                "mom_growth_pct"
+            ),
+        )
+        .orderBy("order_month", "category_name")
+    )
+
+
 MONTHLY_CATEGORY_REVENUE_SQL = f"""
 SELECT strftime(l.order_date, '%Y-%m') AS order_month, c.category_name,
        CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(l.quantity) AS BIGINT) AS units_sold,
@@ -330,6 +375,24 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
+CATEGORY_REVENUE_GROWTH_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', l.order_date) AS DATE) AS month, c.category_name,
+                  SUM(l.quantity * p.price) AS revenue
+           FROM shop_order_lines l JOIN shop_products p USING (product_id)
+           JOIN shop_categories c ON c.category_id = p.category_id
+           WHERE {REALISED_SQL.replace('status', 'l.status')}
+           GROUP BY 1, 2),
+g AS (SELECT a.month, a.category_name, a.revenue, b.revenue AS prev
+      FROM m a LEFT JOIN m b ON b.category_name IS NOT DISTINCT FROM a.category_name
+                             AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE))
+SELECT strftime(month, '%Y-%m') AS order_month, category_name,
+       CAST(revenue AS DECIMAL(38,2)) AS realised_revenue,
+       CAST(prev AS DECIMAL(38,2)) AS prev_month_revenue,
+       {pct_sql('revenue - prev', 'prev', n_scale=2, d_scale=2)} AS mom_growth_pct
+FROM g ORDER BY 1, 2
+"""
+
+
 # Lower bounds of the order-value bands, in currency units; values below the
 # first bound (refunds and corrections) form their own band.
 ORDER_VALUE_BAND_FLOORS = (0, 50, 100, 250, 500, 1000, 2500, 5000, 10000)

@@ -221,3 +221,19 @@ def test_order_value_bands(spark):
         ("100-250", 2, 1, D("250.00"), D("125.00"), D("26.60")),
         ("250-500", 2, 2, D("550.00"), D("275.00"), D("58.51")),
     ]
+
+
+def test_category_revenue_growth(shop):
+    # No category sells in March, so April is not compared with February.
+    got = rows(
+        R.category_revenue_growth(shop),
+        "order_month", "category_name", "realised_revenue", "prev_month_revenue", "mom_growth_pct",
+    )
+    assert got == [
+        ("2023-01", "Garden", D("95.00"), None, None),
+        ("2023-01", "Tools", D("250.00"), None, None),
+        ("2023-02", "Garden", D("55.00"), D("95.00"), D("-42.11")),
+        ("2023-02", "Tools", D("100.00"), D("250.00"), D("-60.00")),
+        ("2023-04", "Garden", D("50.00"), None, None),
+        ("2023-04", "Tools", D("450.00"), None, None),
+    ]

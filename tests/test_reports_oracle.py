@@ -15,7 +15,7 @@ ORDERED = {
     "low_stock_demand", "product_cancel_rates", "monthly_avg_order_value", "yearly_revenue",
     "order_size_distribution", "seasonal_revenue", "acquisition_trend", "return_cancel_trend",
     "monthly_kpi_trend", "monthly_category_revenue", "top_products_per_category",
-    "monthly_cohort_retention", "customer_order_value_bands",
+    "monthly_cohort_retention", "customer_order_value_bands", "category_revenue_growth",
 }
 
 
@@ -34,7 +34,7 @@ def test_report_matches_reference(spark, name, scale):
     [
         "rfm_segments_all", "product_abc_classification", "clv_by_cohort", "basket_affinity",
         "customer_profile", "monthly_cohort_retention", "category_abc_classification",
-        "customer_order_value_bands",
+        "customer_order_value_bands", "category_revenue_growth",
     ],
 )
 def test_scaled_reports_match_reference(spark, name):
