@@ -107,10 +107,9 @@ def _segment(total: Column) -> Column:
     return label.otherwise(F.lit(RFM_OTHERWISE))
 
 
-def rfm_segments_all(shop: Shop) -> DataFrame:
-    """Recency, frequency and monetary quartile scores (4 is best) and segment
-    for every customer with a realised, priced line. Recency is measured to
-    the last order date over all lines; ties in each ordering go by id."""
+def _rfm_scored(shop: Shop) -> DataFrame:
+    """RFM figures, total and segment per customer with a realised, priced
+    line, plus that customer's last realised order date."""
     base = (
         _customer_sales(shop)
         .join(shop.customers.select("customer_id", "customer_name"), "customer_id")
@@ -121,6 +120,7 @@ def rfm_segments_all(shop: Shop) -> DataFrame:
             F.datediff("_data_end", "last_order_date").alias("recency_days"),
             F.col("lines").alias("frequency"),
             money("amount").alias("monetary"),
+            "last_order_date",
         )
     )
     scored = quartile_scores(
@@ -133,14 +133,15 @@ def rfm_segments_all(shop: Shop) -> DataFrame:
         tie_breaker="customer_id",
     )
     total = (F.col("_r") + F.col("_f") + F.col("_m")).cast("int")
-    return scored.select(
-        "customer_id",
-        "customer_name",
-        "recency_days",
-        "frequency",
-        "monetary",
-        total.alias("rfm_total"),
-        _segment(total).alias("segment"),
+    return scored.select("*", total.alias("rfm_total"), _segment(total).alias("segment"))
+
+
+def rfm_segments_all(shop: Shop) -> DataFrame:
+    """Recency, frequency and monetary quartile scores (4 is best) and segment
+    for every customer with a realised, priced line. Recency is measured to
+    the last order date over all lines; ties in each ordering go by id."""
+    return _rfm_scored(shop).select(
+        "customer_id", "customer_name", "recency_days", "frequency", "monetary", "rfm_total", "segment"
     )
 
 
@@ -502,14 +503,19 @@ FROM shop_order_lines WHERE {REALISED_SQL} GROUP BY 1 ORDER BY 1
 
 def customer_profile(shop: Shop) -> DataFrame:
     """One row per customer, buyers or not: lines of any status, realised
-    priced lines and revenue, last realised order and RFM total and segment."""
+    priced lines and revenue, last realised order and RFM total and segment.
+
+    A customer has realised, priced lines exactly when they have an RFM row,
+    whose frequency, monetary value and last order date are those figures, so
+    the realised lines are aggregated once, for the RFM scores.
+    """
     all_lines = shop.orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_all"))
-    sales = _customer_sales(shop)
-    rfm = rfm_segments_all(shop).select("customer_id", "rfm_total", "segment")
+    rfm = _rfm_scored(shop).select(
+        "customer_id", "frequency", "monetary", "last_order_date", "rfm_total", "segment"
+    )
     joined = (
         shop.customers.select("customer_id", "customer_name", "city")
         .join(all_lines, "customer_id", "left")
-        .join(sales, "customer_id", "left")
         .join(rfm, "customer_id", "left")
     )
     return joined.select(
@@ -517,8 +523,8 @@ def customer_profile(shop: Shop) -> DataFrame:
         "customer_name",
         "city",
         F.coalesce(F.col("_all"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("realised_orders"),
-        money("amount").alias("realised_revenue"),
+        F.coalesce(F.col("frequency"), F.lit(0)).cast("bigint").alias("realised_orders"),
+        F.col("monetary").alias("realised_revenue"),
         F.col("last_order_date").alias("last_realised_order_date"),
         "rfm_total",
         "segment",
