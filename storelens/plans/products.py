@@ -16,12 +16,23 @@ from storelens.model import BAD_SQL, REALISED_SQL, Shop, is_bad, is_realised, re
 from storelens.operators.pairs import item_pairs
 from storelens.operators.ranking import global_order
 from storelens.operators.rollups import money, priced_rollup
+from storelens.session import checkpoint_dir
 
 # ABC classes by cumulative share of realised revenue (upper bounds, inclusive).
 ABC_A = "A (Top 80%)"
 ABC_B = "B (80-95%)"
 ABC_C = "C (Bottom 5%)"
 
+# Upper bounds of the A and B classes as fractions of revenue (80%, 95%).
+ABC_A_SHARE = (4, 5)
+ABC_B_SHARE = (19, 20)
+
+# Stock-status thresholds in days of average demand, and the fewest days of
+# sales a product needs before it is rated.
+CRITICAL_DAYS = 7
+REORDER_DAYS = 14
+MIN_ACTIVE_DAYS = 30
+
 # Inventory stock-status labels; the dashes are U+2013 EN DASH.
 STOCK_CRITICAL = "CRITICAL – Order now!"
 STOCK_WARNING = "Warning – Reorder soon"
@@ -187,7 +198,7 @@ def _share_at_most(running: Column, total: Column, num: int, den: int) -> Column
     )
 
 
-def product_abc_classification(shop: Shop, a: tuple = (4, 5), b: tuple = (19, 20)) -> DataFrame:
+def product_abc_classification(shop: Shop, a: tuple = ABC_A_SHARE, b: tuple = ABC_B_SHARE) -> DataFrame:
     """Pareto class of every sold product with a known category, from its
     cumulative share of realised revenue in descending revenue order (ties
     by id): share <= 80% is A, <= 95% is B, else C. ``a`` and ``b`` are the
@@ -196,8 +207,13 @@ def product_abc_classification(shop: Shop, a: tuple = (4, 5), b: tuple = (19, 20
     The running share comes from :func:`global_order`, which checkpoints, so
     a registered view of this report is a snapshot taken when it was built.
     """
+    return _abc_of_products(_product_sales(shop), shop, a, b)
+
+
+def _abc_of_products(product_sales: DataFrame, shop: Shop, a: tuple, b: tuple) -> DataFrame:
+    """The ABC classes from per-product sales shaped like :func:`_product_sales`."""
     sales = (
-        _product_sales(shop)
+        product_sales
         .join(_categories(shop), "category_id")
         .select(
             "product_id",
@@ -232,7 +248,7 @@ def _abc_columns(a: tuple, b: tuple) -> list[Column]:
     return [F.when(total != 0, pct(running, total)).alias("cumulative_pct"), klass.alias("abc_class")]
 
 
-def category_abc_classification(shop: Shop, a: tuple = (4, 5), b: tuple = (19, 20)) -> DataFrame:
+def category_abc_classification(shop: Shop, a: tuple = ABC_A_SHARE, b: tuple = ABC_B_SHARE) -> DataFrame:
     """Pareto class of every category with a realised sale, for assortment
     reviews at category level.
 
@@ -307,12 +323,22 @@ FROM s
 """
 
 def inventory_risk(
-    shop: Shop, critical_days: int = 7, reorder_days: int = 14, min_active_days: int = 30
+    shop: Shop,
+    critical_days: int = CRITICAL_DAYS,
+    reorder_days: int = REORDER_DAYS,
+    min_active_days: int = MIN_ACTIVE_DAYS,
 ) -> DataFrame:
     """Stock status of products sold over more than ``min_active_days`` days,
     from their average daily realised demand: stock below ``critical_days`` of
     demand is critical, below ``reorder_days`` a warning, else OK."""
-    sales = _product_sales(shop).withColumn(
+    return _inventory_of_products(_product_sales(shop), critical_days, reorder_days, min_active_days)
+
+
+def _inventory_of_products(
+    product_sales: DataFrame, critical_days: int, reorder_days: int, min_active_days: int
+) -> DataFrame:
+    """The stock statuses from per-product sales shaped like :func:`_product_sales`."""
+    sales = product_sales.withColumn(
         "_days", F.datediff("last_order_date", "first_order_date") + 1
     ).where(F.col("_days") > min_active_days)
     units, days, stock = F.col("units"), F.col("_days"), F.col("stock")
@@ -414,18 +440,48 @@ FROM g ORDER BY category_name
 def product_profile(shop: Shop) -> DataFrame:
     """One row per product: lines of any status, bad lines and rate, realised
     units and revenue, ABC class and stock status (NULL where the product is
-    absent from those reports)."""
-    per_product = shop.orders.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("_all"),
-        F.count_if(is_bad()).alias("_bad"),
-        F.count_if(is_realised()).alias("_realised"),
-        F.sum(F.when(is_realised(), F.col("quantity"))).alias("_units"),
+    absent from those reports).
+
+    The order lines are aggregated once per product, over every status, and
+    that per-product table (one row per product) is checkpointed. The ABC
+    classes and stock statuses are computed from its realised figures, so the
+    lines are read once rather than once per part of the profile.
+    """
+    realised = is_realised()
+    per_product = (
+        shop.orders.groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("_all"),
+            F.count_if(is_bad()).alias("_bad"),
+            F.count_if(realised).alias("lines"),
+            F.sum(F.when(realised, F.col("quantity"))).alias("units"),
+            F.count(F.when(realised, F.col("quantity"))).alias("_quantities"),
+            F.min(F.when(realised, F.col("order_date"))).alias("first_order_date"),
+            F.max(F.when(realised, F.col("order_date"))).alias("last_order_date"),
+        )
+        .join(shop.products.select("product_id", "product_name", "category_id", "price", "stock"), "product_id")
+    )
+    checkpoint_dir(shop.orders.sparkSession)
+    per_product = per_product.checkpoint(eager=True)
+    # The same rows and columns as _product_sales: products with a realised line.
+    sales = per_product.where(F.col("lines") > 0).select(
+        "product_id",
+        "lines",
+        "units",
+        "first_order_date",
+        "last_order_date",
+        "price",
+        "product_name",
+        "category_id",
+        "stock",
+        (F.col("price") * F.col("units")).alias("amount"),
+        F.when(F.col("price").isNotNull(), F.col("_quantities")).otherwise(F.lit(0)).alias("priced_lines"),
     )
-    abc = product_abc_classification(shop).select("product_id", "abc_class")
-    stock = inventory_risk(shop).select("product_id", "stock_status")
+    abc = _abc_of_products(sales, shop, ABC_A_SHARE, ABC_B_SHARE).select("product_id", "abc_class")
+    stock = _inventory_of_products(sales, CRITICAL_DAYS, REORDER_DAYS, MIN_ACTIVE_DAYS).select("product_id", "stock_status")
     joined = (
         shop.products.select("product_id", "product_name", "price")
-        .join(per_product, "product_id", "left")
+        .join(per_product.select("product_id", "_all", "_bad", "lines", "units"), "product_id", "left")
         .join(abc, "product_id", "left")
         .join(stock, "product_id", "left")
     )
@@ -437,8 +493,8 @@ def product_profile(shop: Shop) -> DataFrame:
         all_lines.alias("total_orders"),
         bad.alias("bad_orders"),
         pct(bad, all_lines).alias("bad_rate_pct"),
-        F.col("_units").alias("units_sold"),
-        money(F.when(F.col("_realised") > 0, F.col("price") * F.col("_units"))).alias("realised_revenue"),
+        F.col("units").alias("units_sold"),
+        money(F.when(F.col("lines") > 0, F.col("price") * F.col("units"))).alias("realised_revenue"),
         "abc_class",
         "stock_status",
     )
