@@ -403,16 +403,22 @@ GROUP BY 1, 2 ORDER BY co_occurrence_count DESC, name_a, name_b
 def repeat_rate_by_category(shop: Shop) -> DataFrame:
     """Per category name: buyers, buyer/category pairs with more than one
     distinct realised order, and the repeat rate (over 100 when category ids
-    share a name)."""
-    orders = realised_lines(shop.orders).select("customer_id", "order_id", "product_id").distinct()
+    share a name).
+
+    A pair has more than one distinct order exactly when its smallest and
+    largest order ids differ, so the pairs are found with a min/max aggregate
+    that combines map-side in one shuffle, rather than by counting distinct
+    orders per pair.
+    """
+    lines = realised_lines(shop.orders).select("customer_id", "order_id", "product_id")
     per_pair = (
-        orders.join(shop.products.select("product_id", "category_id"), "product_id")
+        lines.join(shop.products.select("product_id", "category_id"), "product_id")
         .groupBy("customer_id", "category_id")
-        .agg(F.count_distinct("order_id").alias("_orders"))
+        .agg(F.min("order_id").alias("_first"), F.max("order_id").alias("_last"))
     )
     per_name = per_pair.join(_categories(shop), "category_id").groupBy("category_name").agg(
         F.count_distinct("customer_id").alias("total_buyers"),
-        F.count_if(F.col("_orders") > 1).alias("repeat_buyers"),
+        F.count_if(F.col("_last") > F.col("_first")).alias("repeat_buyers"),
     )
     return per_name.select(
         "category_name",
