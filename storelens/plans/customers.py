@@ -75,10 +75,17 @@ ORDER BY lifetime_value DESC NULLS LAST, l.customer_id LIMIT 10
 
 def repeat_vs_one_time(shop: Shop) -> DataFrame:
     """Customers with exactly one distinct order versus more, over lines of any
-    status, with their share of all customers that have a line."""
-    per_customer = shop.orders.groupBy("customer_id").agg(F.count_distinct("order_id").alias("n"))
+    status, with their share of all customers that have a line.
+
+    A customer has exactly one distinct order when their smallest and largest
+    order ids are equal, so a min/max aggregate, combined map-side, stands in
+    for a distinct count.
+    """
+    per_customer = shop.orders.groupBy("customer_id").agg(
+        F.min("order_id").alias("_first"), F.max("order_id").alias("_last")
+    )
     kinds = per_customer.groupBy(
-        F.when(F.col("n") == 1, F.lit("One-time customer"))
+        F.when(F.col("_first") == F.col("_last"), F.lit("One-time customer"))
         .otherwise(F.lit("Repeat customer"))
         .alias("customer_type")
     ).agg(F.count(F.lit(1)).alias("num_customers"))
@@ -450,17 +457,19 @@ def avg_time_to_second_purchase(shop: Shop) -> DataFrame:
     per customer spans at most the number of days in the data, whatever the
     customer's volume.
     """
+    # A day holds two or more distinct orders exactly when its largest order
+    # id exceeds its smallest.
     orders = realised_lines(shop.orders).groupBy("customer_id", "order_date").agg(
-        F.count_distinct("order_id").alias("_orders")
+        (F.max("order_id") > F.min("order_id")).alias("_several")
     )
     by_day = Window.partitionBy("customer_id").orderBy("order_date")
     first = orders.select(
         "order_date",
-        "_orders",
+        "_several",
         F.row_number().over(by_day).alias("_rank"),
         F.lead("order_date").over(by_day).alias("_next"),
     ).where(F.col("_rank") == 1)
-    gap = F.when(F.col("_orders") >= 2, F.lit(0)).otherwise(F.datediff("_next", "order_date"))
+    gap = F.when(F.col("_several"), F.lit(0)).otherwise(F.datediff("_next", "order_date"))
     gaps = first.select(gap.alias("gap"))
     return gaps.agg(
         ratio(F.sum("gap"), F.count("gap"), 0).cast("bigint").alias("avg_days_to_second_purchase")
