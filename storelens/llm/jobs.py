@@ -5,10 +5,10 @@ The folder holds the tables ``documents``, ``labels`` and ``pages`` as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import curriculum, exact_dedup, simhash
+from storelens.llm import curriculum, exact_dedup, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix by source weights 5, 2, 1 takes, in training order."""
     mixed = curriculum.mix(_table(spark, folder, "documents"), weights=(5, 2, 1), most=3)
     return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "positions")
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, chosen by identifier, is kept out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> toxicity.LinearModel:
+    labels = _table(docs.sparkSession, folder, "labels")
+    return toxicity.fit(docs, labels.where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and prediction of every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = docs.select(
+        "doc_id",
+        F.coalesce(_held_out(), F.lit(False)).alias("held_out"),
+        toxicity.toxicity(F.col("text"), toxicity_model(docs, folder)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
