@@ -1,14 +1,19 @@
 """One job per document-preparation step: ``job(spark, folder) -> DataFrame``.
 
 The folder holds the tables ``documents``, ``labels`` and ``pages`` as Parquet.
+Vocabulary files are read from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import curriculum, exact_dedup, simhash, toxicity
+from storelens.llm import curriculum, exact_dedup, simhash, token_files, toxicity, unigram
+from storelens.llm.storage import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +66,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         toxicity.toxicity(F.col("text"), toxicity_model(docs, folder)).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def vocabulary(name: str) -> str:
+    """The path of a tokenizer file."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the corpus as coded token files and reads back where each document lies, with a checksum of its ids."""
+    files = run_folder(spark, "tokens")
+    tokenizer = Path(vocabulary("word_bpe_49k.json")).read_text(encoding="utf-8")
+    token_files.write_token_files(_table(spark, folder, "documents"), files, tokenizer, end=2)
+    return token_files.read_documents(spark, files, with_ids=False).withColumnRenamed("doc", "doc_id")
+
+
+def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Unigram token ids of every document, and whether they decode to its text."""
+    return with_subword_ids(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def with_subword_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with token_ids and lossless."""
+    pieces = unigram.Pieces.read(vocabulary("piece_bpe_32k.model"))
+    tokens = unigram.encoded(docs.sparkSession, F.col("text"), pieces)
+    docs = docs.drop("token_ids", "lossless").withColumn("__tokens", tokens)
+    return docs.withColumns({"token_ids": F.col("__tokens.ids"), "lossless": F.col("__tokens.lossless")}).drop("__tokens")
