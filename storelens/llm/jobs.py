@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import curriculum, exact_dedup, simhash, token_files, toxicity, unigram
+from storelens.llm import curriculum, exact_dedup, paragraph_sketch, simhash, token_files, toxicity, unigram
 from storelens.llm.storage import run_folder
 
 
@@ -92,3 +92,20 @@ def with_subword_ids(docs: DataFrame) -> DataFrame:
     tokens = unigram.encoded(docs.sparkSession, F.col("text"), pieces)
     docs = docs.drop("token_ids", "lossless").withColumn("__tokens", tokens)
     return docs.withColumns({"token_ids": F.col("__tokens.ids"), "lossless": F.col("__tokens.lossless")}).drop("__tokens")
+
+
+def compared_versions(versions: DataFrame) -> DataFrame:
+    """Fingerprints of each document's text and ``edited`` text, and how alike it is to that and to ``next_text``."""
+    kept = {"edited_sha256": F.sha2("edited", 256)} | {
+        name: paragraph_sketch.paragraphs(F.col(text)) for name, text in (("old", "text"), ("new", "edited"), ("other", "next_text"))
+    }
+    rows = versions.withColumns(kept).select("doc_id", "n_chars", *kept)
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        paragraph_sketch.fingerprint(F.col("old")).alias("fingerprint"),
+        paragraph_sketch.fingerprint(F.col("new")).alias("edited_fingerprint"),
+        paragraph_sketch.difference(F.col("old"), F.col("new"))["likeness"].alias("near_edited"),
+        paragraph_sketch.difference(F.col("old"), F.col("other"))["likeness"].alias("near_next"),
+    )
