@@ -12,9 +12,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import curriculum, exact_dedup, paragraph_sketch, simhash, token_files, toxicity, unigram
+from storelens.llm import curriculum, exact_dedup, paragraph_sketch, simhash, token_files, toxicity, unigram, url_filter
 from storelens.llm.storage import run_folder
 
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -109,3 +111,10 @@ def compared_versions(versions: DataFrame) -> DataFrame:
         paragraph_sketch.difference(F.col("old"), F.col("new"))["likeness"].alias("near_edited"),
         paragraph_sketch.difference(F.col("old"), F.col("other"))["likeness"].alias("near_next"),
     )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the URL rules allow or block."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge(pages, rules).select("page_id", "host", "path", "rule", "verdict")
