@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import curriculum, exact_dedup, paragraph_sketch, simhash, token_files, toxicity, unigram, url_filter
+from storelens.llm import curriculum, exact_dedup, paragraph_sketch, repeated_text, simhash, token_files, toxicity, unigram, url_filter
 from storelens.llm.storage import run_folder
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -118,3 +118,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a checksum of what is left."""
+    left = repeated_text.without_repeats(_table(spark, folder, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
