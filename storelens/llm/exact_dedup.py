@@ -21,7 +21,12 @@ from storelens.llm.bloom import BlockedBloomFilter
 from storelens.llm.storage import located, run_folder, saved
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores: don't reserve disk ahead, and save changes instead of whole files.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -45,7 +50,8 @@ class DigestState:
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
         self.folder, self.schema = folder, self.SCHEMA.format(id=id_type)
         self.session = spark.newSession()
-        self.session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        for key, value in STATE_STORE.items():
+            self.session.conf.set(key, value)
         partitions = spark.conf.get("spark.sql.shuffle.partitions")
         self.session.conf.set("spark.sql.shuffle.partitions", partitions)
 
