@@ -6,7 +6,7 @@ removed. Equal strings are found by sorting suffixes with a difference cover
 named, the names are sorted the same way until none repeats, the other suffixes
 are merged in, and neighbours are compared by their first 50 bytes.
 
-Suffixes are dealt out by the smallest hash among the 24-byte strings of each
+Suffixes are dealt out by the smallest hash among the 16-byte strings of each
 50 bytes, so equal strings meet in one task. Most text repeats nowhere: a first
 pass finds the hashes that occur in several documents, and only text around
 those is sorted.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from storelens.llm.chunk_ids import spread
 from storelens.llm.storage import saved
 
-LENGTH, GRAM = 50, 24
+LENGTH, GRAM = 50, 16
 #: Bits of the filter of repeated hashes; it is sent to every executor. When full it only lets more text through.
 MOST_BITS = 2**28
 #: Bytes of text that one sort takes, unless a single group of strings is larger; names fit 21 bits.
@@ -80,8 +80,7 @@ def _grams(data: np.ndarray) -> np.ndarray:
     two = one[:-1] * power(1) + one[1:]
     four = two[:-2] * power(2) + two[2:]
     eight = four[:-4] * power(4) + four[4:]
-    sixteen = eight[:-8] * power(8) + eight[8:]
-    h = sixteen[:-8] * power(8) + eight[16:]
+    h = eight[:-8] * power(8) + eight[8:]
     h ^= h >> _U(32)
     h *= _U(0xBF58476D1CE4E5B9)
     return h ^ (h >> _U(29))
@@ -92,9 +91,9 @@ def _groups(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if len(data) < LENGTH:
         return np.empty(0, _U), *(np.empty(0, np.int64) for _ in range(3))
     least = _grams(data)
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4, 8, 16):
         least = np.minimum(least[:-step], least[step:])
-    last = LENGTH - GRAM + 1 - 16
+    last = LENGTH - GRAM + 1 - 32
     least = np.minimum(least[:-last], least[last:])  # of the LENGTH - GRAM + 1 hashes from each position
     document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[: len(least)]
     inside = np.arange(len(least)) + LENGTH <= ends[document]
@@ -165,7 +164,7 @@ def _filter(repeated: DataFrame) -> np.ndarray:
         used = np.flatnonzero(words)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(words[used].view(np.int64))], names=["word", "bits"])
 
-    found = repeated.mapInArrow(set_bits, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    found = repeated.mapInArrow(set_bits, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(n_words, _U)
     words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return words
