@@ -279,14 +279,18 @@ def load_from_dump(spark: SparkSession, location: str) -> DataFrame:
     constraint violations of the parsed tables and publish the four tables
     into the shop namespace; returns ``table_name, row_count``."""
     from storelens.plans.quality import check_constraints as check
+    from storelens.sources.dump import undeclared_range
     from storelens.sources.publish import publish_tables
+    from storelens.sources.tables import read_source
 
     tables, rejected = _dump(spark, location)
     publish_tables(
         spark,
         {
             "dump_rejected_lines": rejected,
-            "dump_constraint_violations": check(tables, check_order_id=True),
+            "dump_constraint_violations": check(
+                undeclared_range(read_source(spark, location, "dump_lines")), check_order_id=True
+            ),
         },
         SHOP_NAMESPACE,
     )

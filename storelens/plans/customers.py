@@ -312,15 +312,20 @@ def clv_by_cohort(shop: Shop) -> DataFrame:
     The order month is a grouping key but not an output, so a
     ``(cohort_month, month_index)`` pair can appear twice.
     """
-    realised = realised_lines(shop.orders)
-    firsts = realised.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
-    daily = realised.groupBy("customer_id", "order_date", "product_id").agg(
-        F.sum("quantity").alias("quantity")
+    # Lines are priced first and summed per customer and day, so that the
+    # largest customer has one row per day when customers are put together.
+    # The first order counts even if its product is unknown.
+    prices = shop.products.select("product_id", "price", F.lit(1).alias("_known"))
+    days = (
+        realised_lines(shop.orders)
+        .join(prices, "product_id", "left")
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum(F.col("price") * F.col("quantity")).alias("amount"), F.count("_known").alias("_known"))
     )
-    dated = daily.join(firsts, "customer_id").select(
+    first = F.min("order_date").over(Window.partitionBy("customer_id"))
+    dated = days.withColumn("_first", first).where("_known > 0").select(
         "customer_id",
-        "product_id",
-        "quantity",
+        "amount",
         month_start("_first").alias("_cohort"),
         month_start("order_date").alias("_order_month"),
         F.timestamp_diff("MONTH", F.col("_first"), F.col("order_date"))
@@ -328,8 +333,7 @@ def clv_by_cohort(shop: Shop) -> DataFrame:
         .alias("month_index"),
     )
     keys = ["_cohort", "_order_month", "month_index"]
-    rolled = priced_rollup(dated, shop.products, [*keys, "customer_id"])
-    per_buyer = rolled.groupBy(*keys, "customer_id").agg(F.sum("amount").alias("amount"))
+    per_buyer = dated.groupBy(*keys, "customer_id").agg(F.sum("amount").alias("amount"))
     groups = per_buyer.groupBy(*keys).agg(
         F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("buyers")
     )

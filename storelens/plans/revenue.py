@@ -36,7 +36,7 @@ def revenue_overview(shop: Shop) -> DataFrame:
     totals = rolled.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).alias("total_orders"),
         F.sum("amount").alias("gross"),
-        F.sum(F.when(F.col("_real"), F.col("amount")).otherwise(F.lit(0))).alias("realised"),
+        F.coalesce(F.sum(F.when(F.col("_real"), F.col("amount")).otherwise(F.lit(0))), F.lit(0)).alias("realised"),
         F.sum(F.when(F.col("_bad"), F.col("lines")).otherwise(F.lit(0))).alias("bad"),
     )
     return totals.select(

@@ -68,7 +68,9 @@ def _published_days(spark: SparkSession, table_path: str, days: list[str]) -> Da
     pattern = f"{table_path}/{INGEST_DAY}={{{','.join(sorted(days))}}}"
     try:
         return spark.read.schema(PUBLISHED_SCHEMA).option("basePath", table_path).parquet(pattern)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from storelens.sources.dump import read_dump
+from storelens.plans.quality import check_constraints
+from storelens.sources.dump import read_dump, undeclared_range
 from storelens.sources.tables import read_source
 from tests.dump_reference import expected
 from tests.oracle import data_dir
@@ -64,3 +65,22 @@ def test_dump_edge_lines(spark):
     assert customers[5].customer_name == "  ANNA " and customers[6].city is None
     assert [r.status for r in tables["orders"].collect()] == ["shipped "]
     assert {r.line_no for r in rejected.collect()} == {13, 14, 15, 16, 17, 18, 19}
+
+
+# Made-up export lines: very long, badly typed, or glued to the keyword.
+def test_long_and_badly_typed_lines(spark):
+    many = ",".join(f"({i},'Thing {i}',1,2.50,{i})" for i in range(5000))
+    lines = [
+        f"INSERT INTO products VALUES {many};",
+        "INSERT INTO products VALUES ('x','Text key',1,2.50,1);",
+        "INSERT INTO products VALUES (6000,'Dear',1,12345.67,1);",
+        "INSERT INTO productsVALUES (6001,'Glued',1,2.50,1);",
+        "INSERT INTO orders VALUES (1,1,1,1,'no date','Shipped');",
+    ]
+    rows = [(i, "made_up.sql", i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string")
+    tables, rejected = read_dump(df)
+    assert tables["products"].count() == 5001
+    assert {r.line_no for r in rejected.collect()} == {2, 4, 5}
+    faults = {(r.column_name, r.rule): r.violations for r in check_constraints(undeclared_range(df)).where("table_name = 'products'").collect()}
+    assert faults[("price", "decimal_range")] == 1 and ("price", "not_null") not in faults

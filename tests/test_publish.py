@@ -1,9 +1,10 @@
 """Publishing to a namespace, views and report snapshots."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.plans.catalog import QUERY_REPORTS, VIEW_REPORTS
-from storelens.sources.publish import publish_report_snapshots, register_views, save_shop
+from storelens.sources.publish import ensure_namespace, publish_report_snapshots, register_views, replace_table, save_shop
 from storelens.sources.tables import read_shop
 from tests.oracle import data_dir
 
@@ -44,3 +45,12 @@ def test_snapshot_counts_match_reports(spark, shop, scratch):
     assert counts["monthly_revenue"] == QUERY_REPORTS["monthly_revenue"](shop).count()
     assert counts["churned_customers"] == VIEW_REPORTS["churned_customers"](shop, as_of="2025-09-26").count()
     assert counts["executive_dashboard"] == 1
+
+
+def test_failed_write_keeps_the_earlier_table(spark, scratch):
+    ensure_namespace(spark, "safe_test", scratch)
+    replace_table(spark, spark.range(3), "safe_test", "numbers")
+    broken = spark.range(3).select(F.raise_error(F.lit("made up for the test")).cast("int").alias("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        replace_table(spark, broken, "safe_test", "numbers")
+    assert spark.table("safe_test.numbers").count() == 3
