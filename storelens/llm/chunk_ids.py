@@ -11,10 +11,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Distinct chunks that are remembered, about 100 MB; beyond it, the memory starts afresh.
-REMEMBERED = 400_000
+#: Distinct chunks that are remembered, about 80 MB; beyond it, the memory starts afresh.
+REMEMBERED = 300_000
 #: Bytes of text that are put together at once; a longer text is taken alone.
-_AT_ONCE = 8_000_000
+_AT_ONCE = 4_000_000
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -84,7 +84,7 @@ def fill_targets(sizes: Sequence[int], weights: Sequence[float], most: float) ->
                 targets[i] = left * weights[i] / weight
             break
         for i in full:
-            targets[i] = most * sizes[i]
+            targets[i] = float(most * sizes[i])
         left -= sum(targets[i] for i in full)
         open_ = [i for i in open_ if i not in full]
     return targets
