@@ -64,17 +64,6 @@ class ChunkIds:
             yield self._known(distinct.dictionary.to_pylist()), places, lists.value_lengths().to_numpy(zero_copy_only=False)
             first = last
 
-    def totals(self, texts: pa.Array) -> np.ndarray:
-        """How often each id occurs in all texts together."""
-        counts = np.zeros(1, np.int64)
-        for numbers, places, _ in self._coded(texts):
-            lengths = self.lengths[numbers]
-            times = np.repeat(np.bincount(places, minlength=len(numbers)), lengths)
-            own = np.bincount(self.ids[spread(self.starts[numbers], lengths)], times, len(counts)).astype(np.int64)
-            own[: len(counts)] += counts
-            counts = own
-        return counts
-
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For some texts at a time: all ids in one array, and each text's number of ids."""
         for numbers, places, counts in self._coded(texts):

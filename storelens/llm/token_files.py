@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storelens.llm.chunk_ids import ChunkIds, spread
+from storelens.llm.storage import saved
 
 LONGEST_CODE = 16
 CHECKPOINT = 512
@@ -80,13 +81,6 @@ class TextEncoder:
         for ids, counts in self.chunks.of(texts):
             yield np.insert(ids, np.cumsum(counts), self.end), counts + 1
 
-    def totals(self, texts: pa.Array) -> np.ndarray:
-        """How often each id occurs in ``texts``, end ids included."""
-        counts = self.chunks.totals(texts)
-        counts = np.pad(counts, (0, max(0, self.end + 1 - len(counts))))
-        counts[self.end] += len(texts)
-        return counts
-
 
 def _runs(word: str) -> int:
     lower = word.lower()
@@ -177,39 +171,62 @@ class HuffmanCode:
         return out.T.reshape(-1)[:n]
 
 
-def _texts(docs: DataFrame, text: str, id: str) -> DataFrame:
-    return docs.select(F.col(id).cast("bigint").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+def _flat(ids: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of documents held as bytes, in one array, and each document's number of ids."""
+    ids = ids.cast(pa.large_binary())
+    edges = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset : ids.offset + len(ids) + 1]
+    data = np.frombuffer(ids.buffers()[2], np.uint8)[edges[0] : edges[-1]]
+    return data.view(kind), np.diff(edges) // np.dtype(kind).itemsize
+
+
+def _encoded(docs: DataFrame, tokenizer_json: str, end: int, kind: str) -> DataFrame:
+    """doc and its ids as bytes, written once: counting and coding both read them."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer_json, end)
+        for batch in batches:
+            first = 0
+            for ids, counts in encoder.encode(batch.column("text")):
+                edges = np.concatenate([[0], np.cumsum(counts)]) * np.dtype(kind).itemsize
+                held = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids.astype(kind))]
+                own = pa.Array.from_buffers(pa.binary(), len(counts), held)
+                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(first, len(counts)), own], names=["doc", "ids"])
+                first += len(counts)
+
+    return saved(docs.mapInArrow(encode, "doc bigint, ids binary"), "ids")
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end: int, text: str = "text", id: str = "doc_id") -> None:
     """Encode all of ``docs`` and write ``folder/code`` and ``folder/blocks``.
 
     ``end`` closes every document. NULL and empty texts hold the end id only.
-    Rows are sorted by identifier, NULL first, then text; repeated rows are
+    Rows are sorted by identifier, NULL first, then ids; repeated rows are
     repeated. An empty table gives files without blocks. The tokenizer comes
     as its JSON text, so executors need no copy of its file.
     """
     spark = docs.sparkSession
-    rows = _texts(docs, text, id)
+    kind = "<u2" if max(end, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) < 2**16 else "<u4"
+    rows = docs.select(F.col(id).cast("bigint").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = _encoded(rows, tokenizer_json, end, kind)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = _encoder(tokenizer_json, end), np.zeros(1, np.int64)
+        counts = np.zeros(1, np.int64)
         for batch in batches:
-            own = encoder.totals(batch.column("text"))
-            size = max(len(own), len(counts))
-            counts = np.pad(own, (0, size - len(own))) + np.pad(counts, (0, size - len(counts)))
+            own = np.bincount(_flat(batch.column("ids"), kind)[0], minlength=len(counts))
+            own[: len(counts)] += counts
+            counts = own
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["token", "n"])
 
     # As many rows as the vocabulary has ids.
-    totals = rows.select("text").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    totals = rows.select("ids").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(totals["token"].max()) + 1 if len(totals) else 1, np.int64)
     counts[totals["token"]] = totals["n"]
     code = HuffmanCode(code_lengths(counts))
     spark.createDataFrame([(code.lengths.tolist(),)], "lengths array<int>").write.parquet(f"{folder}/code")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = _encoder(tokenizer_json, end), TaskContext.get().partitionId(), 0
+        part, start = TaskContext.get().partitionId(), 0
         docs_held, counts_held, ids_held, held = [], [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -218,25 +235,25 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end: in
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK_SCHEMA)
 
         for batch in batches:
-            docs = iter(batch.column("doc").to_pylist())
-            for ids, counts in encoder.encode(batch.column("text")):
-                edges = np.cumsum(counts)
-                first = 0
-                while first < len(counts):
-                    before = int(edges[first - 1]) if first else 0
-                    last = max(first + 1, int(np.searchsorted(edges, before + BLOCK_IDS - held, "right")))
-                    ids_held.append(ids[before : int(edges[last - 1])])
-                    counts_held.append(counts[first:last])
-                    docs_held += [next(docs) for _ in range(last - first)]
-                    held, first = held + len(ids_held[-1]), last
-                    if held >= BLOCK_IDS or first < len(counts):
-                        yield block()
-                        start += held
-                        docs_held, counts_held, ids_held, held = [], [], [], 0
+            docs = batch.column("doc").to_pylist()
+            ids, counts = _flat(batch.column("ids"), kind)
+            edges = np.cumsum(counts)
+            first = 0
+            while first < len(counts):
+                before = int(edges[first - 1]) if first else 0
+                last = max(first + 1, int(np.searchsorted(edges, before + BLOCK_IDS - held, "right")))
+                ids_held.append(ids[before : int(edges[last - 1])])
+                counts_held.append(counts[first:last])
+                docs_held += docs[first:last]
+                held, first = held + len(ids_held[-1]), last
+                if held >= BLOCK_IDS or first < len(counts):
+                    yield block()
+                    start += held
+                    docs_held, counts_held, ids_held, held = [], [], [], 0
         if held:
             yield block()
 
-    ordered = rows.repartitionByRange("doc").sortWithinPartitions("doc", "text")
+    ordered = rows.repartitionByRange("doc").sortWithinPartitions("doc", "ids")
     ordered.mapInArrow(blocks, BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
