@@ -13,8 +13,6 @@ import pyarrow as pa
 
 #: Distinct chunks that are remembered, about 80 MB; beyond it, the memory starts afresh.
 REMEMBERED = 300_000
-#: Bytes of text that are put together at once; a longer text is taken alone.
-_AT_ONCE = 4_000_000
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -28,10 +26,14 @@ class ChunkIds:
 
     ``cut`` turns an array of texts into lists of chunks; ``encode`` turns new
     chunks into their ids (all in one array) and the number of ids of each.
+    ``at_once`` bytes of text are put together at a time; a longer text is
+    taken alone.
     """
 
-    def __init__(self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.cut, self.encode = cut, encode
+    def __init__(
+        self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], at_once: int = 4_000_000
+    ):
+        self.cut, self.encode, self.at_once = cut, encode, at_once
         self._forget()
 
     def _forget(self) -> None:
@@ -57,7 +59,7 @@ class ChunkIds:
         size = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1)
         first = 0
         while first < len(texts):
-            last = max(first + 1, int(np.searchsorted(size, size[first] + _AT_ONCE, "right")) - 1)
+            last = max(first + 1, int(np.searchsorted(size, size[first] + self.at_once, "right")) - 1)
             lists = self.cut(texts.slice(first, last - first))
             distinct = lists.flatten().dictionary_encode()
             places = distinct.indices.to_numpy(zero_copy_only=False)

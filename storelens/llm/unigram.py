@@ -17,7 +17,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -32,6 +31,9 @@ UNCOVERED = 10.0
 #: Characters of which one that the texts lack marks the cuts.
 _MARKS = [chr(c) for c in (*range(1, 9), *range(14, 32), *range(0xE000, 0xF8FF))]
 _WORDS_AT_ONCE = 20_000
+#: Places in the table of the words that are cut at once; a longer word is taken alone.
+_PLACES_AT_ONCE = 1_000_000
+_BYTES_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,7 @@ class Unigram:
         self.pieces = pieces
         self.trie = trie or DoubleArray.of(pieces.texts)
         self.uncovered = float(pieces.scores.min()) - UNCOVERED
-        self.chunks = ChunkIds(_words, lambda words: self.best([w.encode() for w in words]))
+        self.chunks = ChunkIds(_words, lambda words: self.best([w.encode() for w in words]), _BYTES_AT_ONCE)
         size = int(max(pieces.ids.max(), pieces.byte_ids.max())) + 1
         texts = [b""] * size
         for i, t in zip(pieces.ids, pieces.texts, strict=True):
@@ -148,7 +150,8 @@ class Unigram:
         while k < len(order):
             # Words of like length share a table; long ones get a small table of their own.
             some = order[k : k + _WORDS_AT_ONCE]
-            some = some[: max(1, np.searchsorted(sizes[some], 2 * sizes[some[0]] + 8))]
+            longest = 2 * sizes[some[0]] + 8
+            some = some[: max(1, min(np.searchsorted(sizes[some], longest), _PLACES_AT_ONCE // longest))]
             ids, counts[some] = self._viterbi([words[i] for i in some])
             parts.append(ids)
             k += len(some)
@@ -228,19 +231,19 @@ def encoded(spark: SparkSession, text: Column, pieces: Pieces) -> Column:
 
     key = uuid.uuid4().hex
 
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if key not in _MODELS:
             _MODELS.clear()
             _MODELS[key] = Unigram(*shared.value)
         model = _MODELS[key]
         for texts in batches:
-            ids, lossless = [], []
             given = iter(texts)
-            for together, counts in model.encode(pa.array(texts, pa.large_string(), from_pandas=True)):
-                for own in np.split(together, np.cumsum(counts)[:-1]):
-                    ids.append(own)
-                    lossless.append(model.decode(own) == (next(given) or "").encode())
-            yield pd.DataFrame({"ids": ids, "lossless": lossless})
-
-    of.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(of, "ids array<int>, lossless boolean")(text)
+            for together, counts in model.encode(texts):
+                edges = np.concatenate([[0], np.cumsum(counts)])
+                each = (together[a:b] for a, b in zip(edges, edges[1:]))
+                lossless = [model.decode(own) == (next(given).as_py() or "").encode() for own in each]
+                ids = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(together, pa.int32()))
+                yield pa.StructArray.from_arrays([ids, pa.array(lossless, pa.bool_())], names=["ids", "lossless"])
+
+    of.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(of, "ids array<int>, lossless boolean")(text)
