@@ -202,6 +202,10 @@ def category_revenue_growth(spark: SparkSession, location: str) -> DataFrame:
     return revenue.category_revenue_growth(_shop(spark, location))
 
 
+def product_association_rules(spark: SparkSession, location: str) -> DataFrame:
+    return products.product_association_rules(_shop(spark, location))
+
+
 # Load, validate and publish.
 
 SHOP_NAMESPACE = "shop"
@@ -247,6 +251,18 @@ def quarantine_order_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.table(f"{SHOP_NAMESPACE}.order_lines_quarantine")
 
 
+def clean_order_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the cleaned order lines as ``clean_order_lines`` and the others,
+    as received and with their reason, as ``unclean_order_lines``; returns the
+    clean ones."""
+    from storelens.plans.quality import clean_order_lines as clean
+    from storelens.sources.publish import publish_tables
+
+    lines, quarantined = clean(_shop(spark, location))
+    publish_tables(spark, {"clean_order_lines": lines, "unclean_order_lines": quarantined}, SHOP_NAMESPACE)
+    return spark.table(f"{SHOP_NAMESPACE}.clean_order_lines")
+
+
 def _dump(spark: SparkSession, location: str):
     from storelens.sources.dump import read_dump
     from storelens.sources.tables import read_source

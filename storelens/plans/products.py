@@ -521,3 +521,59 @@ SELECT p.product_id, p.product_name, CAST(COALESCE(a.n, 0) AS BIGINT) AS total_o
 FROM shop_products p LEFT JOIN a ON a.product_id = p.product_id
 LEFT JOIN abc ON abc.product_id = p.product_id LEFT JOIN inv ON inv.product_id = p.product_id
 """
+
+
+def product_association_rules(shop: Shop, min_orders: int = 10) -> DataFrame:
+    """Which product to suggest to buyers of another.
+
+    A basket is the set of known products on an order's realised lines. Two
+    products that at least ``min_orders`` baskets share give one row per
+    direction, with support, confidence and lift as exact quotients. Products
+    in fewer baskets can't reach that and are left out before pairing.
+    """
+    names = shop.products.select("product_id", "product_name").dropDuplicates(["product_id"])
+    items = realised_lines(shop.orders).join(names, "product_id", "left_semi").select("order_id", "product_id").distinct()
+    bought = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    frequent = bought.where(F.col("_orders") >= min_orders)
+    pairs = item_pairs(items.join(frequent, "product_id", "left_semi")).where(F.col("pairs") >= min_orders)
+    ways = F.array(
+        F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("companion_id")),
+        F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("companion_id")),
+    )
+    known = frequent.join(names, "product_id")
+    companions = known.toDF("companion_id", "_companion_orders", "companion_name")
+    baskets = F.broadcast(items.agg(F.count_distinct("order_id").alias("_baskets")))
+    confidence = F.col("pairs") / F.col("_orders")
+    return (
+        pairs.select(F.inline(ways), "pairs")
+        .join(known, "product_id")
+        .join(companions, "companion_id")
+        .crossJoin(baskets)
+        .select(
+            "product_id",
+            "companion_id",
+            "product_name",
+            "companion_name",
+            F.col("pairs").alias("orders_together"),
+            (F.col("pairs") / F.col("_baskets")).alias("support"),
+            confidence.alias("confidence"),
+            # One product in the divisor makes lift the same in both directions.
+            (F.col("pairs") * F.col("_baskets") / (F.col("_orders") * F.col("_companion_orders"))).alias("lift"),
+        )
+    )
+
+
+PRODUCT_ASSOCIATION_RULES_SQL = f"""
+WITH i AS (SELECT DISTINCT order_id, product_id FROM shop_order_lines
+           WHERE {REALISED_SQL} AND product_id IN (SELECT product_id FROM shop_products)),
+n AS (SELECT product_id, COUNT(*) AS orders FROM i GROUP BY 1),
+t AS (SELECT COUNT(DISTINCT order_id) AS baskets FROM i),
+c AS (SELECT a.product_id, b.product_id AS companion_id, COUNT(*) AS together
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+      GROUP BY 1, 2 HAVING COUNT(*) >= 10)
+SELECT c.product_id, c.companion_id, p.product_name, q.product_name AS companion_name,
+       together AS orders_together, together / baskets AS support, together / n.orders AS confidence,
+       together * baskets / (n.orders * m.orders) AS lift
+FROM c JOIN n USING (product_id) JOIN n m ON m.product_id = c.companion_id
+JOIN shop_products p ON p.product_id = c.product_id JOIN shop_products q ON q.product_id = c.companion_id, t
+"""
