@@ -31,7 +31,7 @@ class ChunkIds:
     """
 
     def __init__(
-        self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], at_once: int = 4_000_000
+        self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], at_once: int = 1_000_000
     ):
         self.cut, self.encode, self.at_once = cut, encode, at_once
         self._forget()
