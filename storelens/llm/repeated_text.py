@@ -10,6 +10,11 @@ Suffixes are dealt out by the smallest hash among the 16-byte strings of each
 50 bytes, so equal strings meet in one task. Most text repeats nowhere: a first
 pass finds the hashes that occur in several documents, and only text around
 those is sorted.
+
+A passage that many documents share, each with other text around it, makes a
+large group of strings with one smallest hash. Such groups are split: each
+string goes by a hash of all its 50 bytes, and of the documents that a task
+reads together only the first still has to be compared with the others.
 """
 
 from __future__ import annotations
@@ -29,8 +34,14 @@ from storelens.llm.storage import saved
 LENGTH, GRAM = 50, 16
 #: Bits of the filter of repeated hashes; it is sent to every executor. When full it only lets more text through.
 MOST_BITS = 2**28
-#: Bytes of text that one sort takes, unless a single group of strings is larger; names fit 21 bits.
+#: Bytes of text that one sort takes, unless a single group of strings is larger.
 SORT_BYTES = 2**20
+#: Groups that may have more bytes are split, so that the names of a sort fit 21 bits.
+GROUP_BYTES = 2**21
+#: Sizes of groups are counted in steps of so many bytes.
+_STEP = 128
+#: Strings of split groups that are compared at a time.
+_STRINGS = 2**16
 _READ_BYTES = 4_000_000
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -40,7 +51,7 @@ _NONE = _U(2**64 - 1)
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Positions in the order of their suffixes.
 
-    Symbols are from 1 to 2^21 - 1.
+    At most 2^21 symbols, each from 1 to 2^21 - 1.
     """
     n = len(symbols)
     if n < 3:
@@ -50,7 +61,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
     triple = s[sample] << _U(42) | s[sample + 1] << _U(21) | s[sample + 2]
-    order = np.argsort(triple, kind="stable")
+    order = np.argsort(triple)
     names = np.empty(len(sample), np.int64)
     names[order] = np.cumsum(np.concatenate([[True], np.diff(triple[order]) != 0]))
     if names.max() < len(sample):
@@ -63,7 +74,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     rest = np.arange(0, n, 3)
     after_one = lambda i: s[i] << _U(22) | rank[i + 1]
     after_two = lambda i: s[i] << _U(43) | s[i + 1] << _U(22) | rank[i + 2]
-    rest = rest[np.argsort(after_one(rest), kind="stable")]
+    rest = rest[np.argsort(after_one(rest))]
     # Merge: how many sampled suffixes of each kind come before each of the rest.
     before = np.searchsorted(after_one(sampled[sampled % 3 == 1]), after_one(rest))
     before += np.searchsorted(after_two(sampled[sampled % 3 == 2]), after_two(rest))
@@ -119,27 +130,42 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _hashes(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
-    """Each document's hashes, packed by the task that counts them."""
+    """Each document's hashes, packed by the task that counts them; ``more`` has a hash again for every further _STEP bytes of its text."""
     for _, data, ends in _read(batches):
-        h, _, _, document = _groups(data, ends)
+        h, _, size, document = _groups(data, ends)
         order = np.lexsort((document, h))
-        h, document = h[order], document[order]
+        h, document, length = h[order], document[order], size[order] + LENGTH - 1
         once = np.ones(len(h), bool)
         once[1:] = (h[1:] != h[:-1]) | (document[1:] != document[:-1])
         h = h[once]
+        more = np.repeat(h, np.add.reduceat(length, np.flatnonzero(once)) // _STEP) if len(h) else h
         # The hashes are sorted: ranges of them go to tasks. Smallest hashes are small, so the range is set by a second hash.
-        task = ((h * _U(_BASE)) >> _U(33)) % _U(tasks)
-        order = np.argsort(task, kind="stable")
-        h, edges = h[order], np.searchsorted(task[order], np.arange(tasks + 1))
-        packed = [h[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(tasks), pa.int32()), pa.array(packed, pa.binary())], names=["task", "hashes"])
+        packed = [_packed(x, tasks) for x in (h, more)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(tasks), pa.int32()), *packed], names=["task", "hashes", "more"])
+
+
+def _packed(h: np.ndarray, tasks: int) -> pa.Array:
+    task = ((h * _U(_BASE)) >> _U(33)) % _U(tasks)
+    order = np.argsort(task, kind="stable")
+    h, edges = h[order], np.searchsorted(task[order], np.arange(tasks + 1))
+    return pa.array([h[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = [np.frombuffer(x, np.uint64) for batch in batches for x in batch.column("hashes").to_pylist()]
-    h = np.sort(np.concatenate(held)) if held else np.empty(0, _U)
-    again = np.unique(h[1:][h[1:] == h[:-1]])
-    yield pa.RecordBatch.from_arrays([pa.array(again.view(np.int64))], names=["hash"])
+def _repeated(batches: Iterator[pa.RecordBatch], group_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The hashes that may be in several documents or whose text may be over ``group_bytes``, which makes them large."""
+    held, more = [np.empty(0, _U)], [np.empty(0, _U)]
+    for batch in batches:
+        for column, to in (("hashes", held), ("more", more)):
+            to.extend(np.frombuffer(x, np.uint64) for x in batch.column(column).to_pylist())
+    h = np.sort(np.concatenate(held))
+    edges = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1], [True]])) if len(h) else np.zeros(1, np.int64)
+    h, steps = h[edges[:-1]], np.diff(edges)
+    again = steps > 1
+    further, times = np.unique(np.concatenate(more), return_counts=True)
+    steps[np.searchsorted(h, further)] += times
+    large = steps * _STEP > group_bytes
+    kept = again | large
+    yield pa.RecordBatch.from_arrays([pa.array(h[kept].view(np.int64)), pa.array(large[kept])], names=["hash", "large"])
 
 
 def _in_filter(h: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -170,25 +196,58 @@ def _filter(repeated: DataFrame) -> np.ndarray:
     return words
 
 
+def _rows(h: np.ndarray, id: np.ndarray, start: np.ndarray, known: np.ndarray, length: np.ndarray, text: np.ndarray) -> pa.RecordBatch:
+    offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+    texts = pa.BinaryArray.from_buffers(pa.binary(), len(h), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+    numbers = [pa.array(h.view(np.int64)), pa.array(id), pa.array(start.astype(np.int32)), pa.array(known.astype(np.int32))]
+    return pa.RecordBatch.from_arrays([*numbers, texts], names=["hash", "id", "start", "known", "text"])
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """The text of every run of strings whose hash may be repeated."""
-    words = shared.value
+    """The text of every run of strings whose hash may be repeated.
+
+    Large groups come as single strings. Where ``known`` isn't 0, an earlier
+    document is already known to hold so many strings from ``start``.
+    """
+    words, large = shared.value
     for ids, data, ends in _read(batches):
         h, first, size, document = _groups(data, ends)
         hit = _in_filter(h, words)
         h, first, size, document = h[hit], first[hit], size[hit], document[hit]
+        id, begin = ids[document].astype(np.int64), (ends - np.diff(ends, prepend=0))[document]
+        split = np.isin(h, large)
+        if split.any():
+            yield from _single_strings(data, first[split], size[split], id[split], begin[split])
+            h, first, size, id, begin = (x[~split] for x in (h, first, size, id, begin))
         length = size + LENGTH - 1
-        text = data[spread(first, length)]
-        offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(h.view(np.int64)),
-                pa.array(ids[document].astype(np.int64)),
-                pa.array((first - (ends - np.diff(ends, prepend=0))[document]).astype(np.int32)),
-                pa.BinaryArray.from_buffers(pa.binary(), len(h), [None, pa.py_buffer(offsets), pa.py_buffer(text)]),
-            ],
-            names=["hash", "id", "start", "text"],
-        )
+        yield _rows(h, id, first - begin, np.zeros(len(h)), length, data[spread(first, length)])
+
+
+def _single_strings(data: np.ndarray, first: np.ndarray, size: np.ndarray, id: np.ndarray, begin: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_stretches`` for runs of large groups, whose documents begin at ``begin``."""
+    at, run = spread(first, size), np.repeat(np.arange(len(size)), size)
+    for k in range(0, len(at), _STRINGS):
+        own, start = run[k : k + _STRINGS], at[k : k + _STRINGS]
+        strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[start]
+        which = pa.Array.from_buffers(pa.binary(LENGTH), len(start), [None, pa.py_buffer(strings)]).dictionary_encode().indices.to_numpy()
+        least = np.full(which.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, which, id[own])
+        known = least[which] < id[own]
+        a, b = _marked(known, own)
+        yield _rows(id[own[a]], id[own[a]], start[a] - begin[own[a]], b - a + 1, np.zeros(len(a), np.int64), data[:0])
+        own, start, strings = own[~known], start[~known], strings[~known].ravel()
+        if len(own):
+            grams, place, h = _grams(strings), LENGTH * np.arange(len(own)), _U(0)
+            for shift in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
+                h = (h ^ grams[place + shift]) * _U(_BASE)
+            yield _rows(h, id[own], start - begin[own], np.zeros(len(own)), np.full(len(own), LENGTH), strings)
+
+
+def _marked(marks: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last places of neighbouring marks in the same row."""
+    edge = np.diff(np.concatenate([[False], marks, [False]]).astype(np.int8))
+    turns = np.concatenate([[True], row[1:] != row[:-1]]) if len(row) else np.empty(0, bool)
+    return np.flatnonzero(marks & (turns | (edge[:-1] == 1))), np.flatnonzero(marks & (np.append(turns[1:], True) | (edge[1:] == -1)))
 
 
 def _first_documents(texts: list[bytes], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,16 +288,20 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = np.array([len(t) for t in distinct])[which] - LENGTH + 1
         row = np.repeat(np.arange(len(which)), count)
         removed = least[spread(begins[which], count)] < ids[row]
-        # Neighbouring removed strings of a row make one span.
-        edge = np.diff(np.concatenate([[False], removed, [False]]).astype(np.int8))
-        turns = np.concatenate([[True], row[1:] != row[:-1]]) if len(row) else np.empty(0, bool)
-        begin = np.flatnonzero(removed & (turns | (edge[:-1] == 1)))
-        last = np.flatnonzero(removed & (np.append(turns[1:], True) | (edge[1:] == -1)))
+        begin, last = _marked(removed, row)  # neighbouring removed strings of a row make one span
         start = table["start"].to_numpy()[row[begin]] - (np.cumsum(count) - count)[row[begin]]
-        return pa.RecordBatch.from_arrays([pa.array(ids[row[begin]]), pa.array((start + begin).astype(np.int32)), pa.array((start + last + LENGTH).astype(np.int32))], names=["id", "start", "end"])
+        return as_batch(ids[row[begin]], start + begin, start + last + LENGTH)
+
+    def as_batch(id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(id), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], names=["id", "start", "end"])
 
     held, size = [], 0
     for batch in batches:
+        known = batch.column("known").to_numpy()
+        if known.any():
+            id, start = (batch.column(c).to_numpy()[known > 0] for c in ("id", "start"))
+            yield as_batch(id, start, start + known[known > 0] + LENGTH - 1)
+            batch = batch.filter(pa.array(known == 0))
         if not batch.num_rows:
             continue
         held.append(batch)
@@ -264,15 +327,19 @@ def _in_parts(table: pa.Table, spans) -> Iterator[pa.RecordBatch]:
         k = last
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
-    """Bytes that documents with smaller identifiers also hold: id, start and end (exclusive); spans may overlap."""
+def repeated_spans(docs: DataFrame, text: str = "text", id: str = "doc_id", group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """Bytes that documents with smaller identifiers also hold: id, start and end (exclusive); spans may overlap.
+
+    Groups of strings that may have more than ``group_bytes`` are split, which doesn't change the result.
+    """
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-    hashes = rows.mapInArrow(partial(_hashes, tasks=tasks), "task int, hashes binary").repartitionById(tasks, "task")
-    repeated = saved(hashes.mapInArrow(_repeated, "hash bigint"), "repeated")
-    shared = spark.sparkContext.broadcast(_filter(repeated))
-    stretches = rows.mapInArrow(partial(_stretches, shared=shared), "hash bigint, id bigint, start int, text binary")
+    hashes = rows.mapInArrow(partial(_hashes, tasks=tasks), "task int, hashes binary, more binary").repartitionById(tasks, "task")
+    repeated = saved(hashes.mapInArrow(partial(_repeated, group_bytes=group_bytes), "hash bigint, large boolean"), "repeated")
+    large = repeated.where("large").select("hash").toArrow()["hash"].to_numpy().view(np.uint64)
+    shared = spark.sparkContext.broadcast((_filter(repeated.select("hash")), large))
+    stretches = rows.mapInArrow(partial(_stretches, shared=shared), "hash bigint, id bigint, start int, known int, text binary")
     return stretches.repartition("hash").sortWithinPartitions("hash").mapInArrow(_spans, "id bigint, start int, end int")
 
 

@@ -63,6 +63,19 @@ def test_repeated_passages(spark):
         seen |= {data[k : k + 50] for k in range(len(data) - 49)}
     got = repeated_text.without_repeats(docs(spark)).where("id is not null").collect()
     assert {r.id: bytes(r.kept) for r in got} == want
+    spans = repeated_text.repeated_spans(docs(spark), group_bytes=500).collect()  # most groups are split
+    gone = {id: {i for r in spans if r.id == id for i in range(r.start, r.end)} for id in want}
+    texts = {r[0]: (r[1] or "").encode() for r in DOCS}
+    assert {id: bytes(b for i, b in enumerate(texts[id]) if i not in gone[id]) for id in want} == want
+
+
+def test_repeats_around_a_passage_that_very_many_documents_share(spark):
+    # Two documents each have the same text around the passage: over 8 MB of different strings with one smallest hash.
+    around = lambda side: F.sha2(F.concat(F.lit(side), F.floor(F.col("doc_id") / 2)), 256)
+    passage = F.lit("All of these documents have this one sentence in their middle.")
+    rows = spark.range(200_000).withColumnRenamed("id", "doc_id").select("doc_id", F.concat(around("left"), passage, around("right")).alias("text"))
+    wrong = F.when(F.col("id") % 2 == 1, F.col("n_removed") < F.col("n_bytes")).when(F.col("id") > 0, F.col("n_removed") < 62).otherwise(F.col("n_removed") > 0)
+    assert repeated_text.without_repeats(rows).where(wrong).count() == 0
 
 
 def test_mix_meets_targets(spark):
