@@ -8,26 +8,105 @@ is left, which recovers the paragraphs that differ. Where that fails, because
 too many differ, both versions get larger sketches and the step is repeated.
 
 A paragraph here is a line, or a sentence of a line, so that documents on one
-line can also be compared in part.
+line can also be compared in part. Long ones are cut further where their own
+bytes say so, not at fixed distances: text without line breaks or sentence ends
+keeps the digests of its unchanged parts wherever an edit moves them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storelens.llm.chunk_ids import spread
+
 #: Cells in each of a sketch's three parts, at first; each retry has four times as many.
 PART = 10
-PARAGRAPH_END = r"\n+|(?<=[.!?])[\x20\t]+"
+#: Paragraphs of so many bytes are cut further.
+LONG = 100
+#: A cut follows the CUT_BYTES bytes with the least hash of every CUT_AMONG neighbours, a power of two.
+CUT_BYTES, CUT_AMONG = 8, 64
+_READ_BYTES = 250_000
+#: Pairs of versions whose sketches are in memory together.
+_PAIRS = 500
 _U = np.uint64
 
 
+def _cuts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where the long paragraphs with these starts and sizes are cut."""
+    held = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, CUT_BYTES)).view("<u8").ravel()
+    least = (held * _U(0x9E3779B97F4A7C15) & _U(0xFFFFFFFF00000000)) | np.arange(len(held), dtype=_U)
+    step = 1
+    while step < CUT_AMONG:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    chosen = least[spread(starts, sizes - CUT_BYTES - CUT_AMONG + 2)]
+    return (chosen & _U(0xFFFFFFFF)).astype(np.int64) + CUT_BYTES
+
+
+def _pieces(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every paragraph in ``data``, the UTF-8 texts that begin at ``begins``."""
+    n = len(data)
+    first = np.zeros(n + 1, bool)
+    first[begins] = True
+    first = first[:n]
+    # Line breaks separate, and so do blanks after the end of a sentence.
+    blank = (data == ord(" ")) | (data == ord("\t"))
+    run = blank & (first | ~np.concatenate([[False], blank[:-1]]))
+    stop = np.concatenate([[False], np.isin(data[:-1], list(b".!?"))]) & ~first
+    between = data == ord("\n")
+    between[blank] = stop[run][np.cumsum(run)[blank] - 1]
+    start = ~between & (first | np.concatenate([[True], between[:-1]]))
+
+    def bounds() -> tuple[np.ndarray, np.ndarray]:
+        return np.flatnonzero(start), np.flatnonzero(~between & np.append(between[1:] | start[1:], True)) + 1
+
+    starts, ends = bounds()
+    long = ends - starts >= LONG
+    if long.any():
+        cut = np.zeros(n + 1, bool)
+        cut[_cuts(data, starts[long], (ends - starts)[long])] = True
+        start |= cut[:n] & ~between
+        starts, ends = bounds()
+    return starts, ends
+
+
+def _digests(texts: pa.Array) -> pa.Array:
+    """The digests of each text's paragraphs."""
+    texts = texts.cast(pa.large_binary())
+    texts = texts.fill_null(b"") if texts.null_count else texts
+    if not len(texts):
+        return pa.array([], pa.list_(pa.int64()))
+    at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    everything = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    digests, counts, first = [], [], 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(at, at[first] + _READ_BYTES, "right")) - 1)
+        data, edges = everything[at[first] : at[last]], at[first : last + 1] - at[first]
+        if len(data):
+            starts, ends = _pieces(data, edges[:-1])
+            raw, pieces = data.tobytes(), np.empty(len(starts), object)
+            pieces[:] = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+            digests.append(pd.util.hash_array(pieces, categorize=False).view(np.int64))
+            counts.append(np.diff(np.searchsorted(starts, edges)))
+        else:
+            counts.append(np.zeros(last - first, np.int64))
+        first = last
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int64), *digests])))
+
+
 def paragraphs(text: Column) -> Column:
     """The 64-bit digests of a text's paragraphs, in order; none for NULL and empty texts."""
-    pieces = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
-    return F.transform(pieces, lambda p: F.xxhash64(p))
+
+    def of(texts: pa.Array) -> pa.Array:
+        return _digests(texts)
+
+    of.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(of, "array<bigint>")(text)
 
 
 def _mixed(x: np.ndarray, salt: int) -> np.ndarray:
@@ -92,16 +171,16 @@ class Sketches:
             owner, digest, sign = owner[once], digest[once], sign[once]
             found.append((owner, digest, sign))
             self.add(owner, digest, -sign)
-            at = np.unique(self.cells(owner, digest))
+            at = self.cells(owner, digest).ravel()
         empty = ((self.count == 0) & (self.digest == 0) & (self.check == 0)).reshape(self.n, -1).all(axis=1)
         if not found:
             return np.empty(0, np.int64), np.empty(0, _U), np.empty(0, np.int64), empty
         return *(np.concatenate(x) for x in zip(*found, strict=True)), empty
 
 
-def _sketched(lists: pd.Series, part: int) -> Sketches:
-    out = Sketches(len(lists), part)
-    out.add(*_as_sets(lists), 1)
+def _sketched(owner: np.ndarray, digest: np.ndarray, n: int, part: int) -> Sketches:
+    out = Sketches(n, part)
+    out.add(owner, digest, 1)
     return out
 
 
@@ -110,14 +189,18 @@ def differences(old: pd.Series, new: pd.Series) -> pd.DataFrame:
     n = len(old)
     removed, added, cells = [None] * n, [None] * n, np.zeros(n, np.int64)
     left, part = np.arange(n), PART
+    sets = [_as_sets(lists) for lists in (old, new)]
     while len(left):
-        owner, digest, sign, done = _sketched(old.iloc[left], part).minus(_sketched(new.iloc[left], part)).peel()
+        before, after = (_sketched(*own, len(left), part) for own in sets)
+        owner, digest, sign, done = before.minus(after).peel()
         order = np.argsort(owner, kind="stable")
         digest, sign = digest[order].view(np.int64), sign[order]
         edges = np.searchsorted(owner[order], np.arange(len(left) + 1))
         for k in np.flatnonzero(done):
             d, s = digest[edges[k] : edges[k + 1]], sign[edges[k] : edges[k + 1]]
             removed[left[k]], added[left[k]], cells[left[k]] = d[s > 0], d[s < 0], 3 * part
+        place = np.cumsum(~done) - 1
+        sets = [(place[owner[~done[owner]]], digest[~done[owner]]) for owner, digest in sets]
         left, part = left[~done], 4 * part
     size = lambda lists: np.fromiter((0 if x is None else len(x) for x in lists), np.int64, n)
     common = size(old) - size(removed)
@@ -135,7 +218,8 @@ def difference(old: Column, new: Column) -> Column:
     """
 
     def of(old: pd.Series, new: pd.Series) -> pd.DataFrame:
-        return differences(old, new)
+        parts = range(0, max(len(old), 1), _PAIRS)
+        return pd.concat([differences(old.iloc[k : k + _PAIRS], new.iloc[k : k + _PAIRS]) for k in parts], ignore_index=True)
 
     of.__annotations__ = {"old": pd.Series, "new": pd.Series, "return": pd.DataFrame}
     return F.pandas_udf(of, "removed array<bigint>, added array<bigint>, likeness double, cells int")(old, new)
@@ -145,7 +229,7 @@ def fingerprint(digests: Column) -> Column:
     """A text's sketch of the first size, as hex; equal texts have equal fingerprints."""
 
     def of(lists: pd.Series) -> pd.Series:
-        sketches = _sketched(lists, PART)
+        sketches = _sketched(*_as_sets(lists), len(lists), PART)
         cells = np.zeros(len(sketches.count), [("count", ">u2"), ("digest", ">u8"), ("check", ">u4")])
         cells["count"], cells["digest"], cells["check"] = sketches.count, sketches.digest, sketches.check & _U(0xFFFFFFFF)
         return pd.Series([own.tobytes().hex() for own in cells.reshape(sketches.n, 3 * PART)])

@@ -119,6 +119,23 @@ def test_sketches_recover_differing_paragraphs(spark):
     assert [(len(r.removed), len(r.added), r.likeness) for r in rows] == [(150, 100, 150 / 400), (0, 0, 1.0), (0, 0, 1.0)]
 
 
+def test_texts_without_sentence_ends_are_compared_in_part(spark):
+    # Made-up texts on one line: words without punctuation, and Chinese characters.
+    rng = np.random.default_rng(5)
+    words = lambda n: " ".join("".join(chr(97 + k) for k in rng.integers(0, 26, 6)) for _ in range(n))
+    signs = lambda n: "".join(chr(0x4E00 + k) for k in rng.integers(0, 5000, n))
+    kept = [(make(n), make(n), make(n)) for make in (words, signs) for n in (40, 2000)]
+    frame = spark.createDataFrame([(a + b, a + c) for a, b, c in kept] + [(a + b, c + b) for a, b, c in kept], "old string, new string")
+    rows = frame.select(paragraph_sketch.difference(*(paragraph_sketch.paragraphs(F.col(c)) for c in ("old", "new")))["likeness"].alias("likeness")).collect()
+    assert all(0.15 < r.likeness < 0.45 for r in rows)
+
+
+def test_paragraphs_are_lines_and_sentences(spark):
+    texts = ["One.  Two!\tThree \n\n four? five.six", "", None, " One. \n ", "\n", "One."]
+    got = [r.d for r in spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(paragraph_sketch.paragraphs(F.col("text")).alias("d")).collect()]
+    assert [len(d) for d in got] == [5, 0, 0, 2, 0, 1] and got[0][0] == got[5][0] != got[3][0]
+
+
 def test_url_rules(spark):
     urls = spark.createDataFrame([("HTTP://A.Example.org/en/12?q",), ("http://notexample.org",), ("x",), (None,)], "url string")
     rules = spark.createDataFrame([("org/", "allow"), ("example.org/en/1", "block")], "rule string, verdict string")
