@@ -6,14 +6,17 @@ Vocabulary files are read from the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import logging
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import curriculum, exact_dedup, paragraph_sketch, repeated_text, simhash, token_files, toxicity, unigram, url_filter
-from storelens.llm.storage import run_folder
+from storelens.llm import curriculum, exact_dedup, lexical_search, paragraph_sketch, repeated_text, simhash, token_files, toxicity, unigram, url_filter, warc
+from storelens.llm.storage import run_folder, saved
+
+log = logging.getLogger(__name__)
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
@@ -124,3 +127,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a checksum of what is left."""
     left = repeated_text.without_repeats(_table(spark, folder, "documents"))
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted words."""
+    found = lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("doc", "doc_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as WARC archives and returns what these hold; bytes that can't be read are logged."""
+    files = run_folder(spark, "warc")
+    warc.write(_table(spark, folder, "pages"), files, id="page_id", payload="html")
+    found = saved(warc.read(spark, files, payloads=False), "warc-records")
+    lost = found.where("gap is not null").agg(F.count(F.lit(1)).alias("gaps"), F.sum(F.col("end") - F.col("start")).alias("bytes")).first()
+    if lost["gaps"]:
+        log.warning("%s bytes in %s gaps hold no record; their places are in %s", lost["bytes"], lost["gaps"], found.inputFiles())
+    records = found.where("gap is null")
+    return records.select(
+        F.col("id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("refers_to").cast("bigint").alias("refers_to")
+    )
