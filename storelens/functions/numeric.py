@@ -42,6 +42,18 @@ def pct(n, d, scale: int = 2) -> Column:
     return ratio(_col(n) * 100, d, scale)
 
 
+def ratio_text(n: str, d: str, scale: int) -> str:
+    """:func:`ratio` as Spark SQL text, for views."""
+    whole = f"((abs({n}) * {2 * 10**scale} + abs({d})) div nullif(abs({d}) * 2, 0))"
+    signed = f"cast(if(({n} < 0) <> ({d} < 0), -{whole}, {whole}) AS decimal(38,0))"
+    return f"cast({signed} / {10**scale} AS decimal(38,{scale}))"
+
+
+def pct_text(n: str, d: str, scale: int = 2) -> str:
+    """:func:`pct` as Spark SQL text."""
+    return ratio_text(f"({n} * 100)", d, scale)
+
+
 def ratio_sql(n: str, d: str, scale: int, n_scale: int = 0, d_scale: int = 0) -> str:
     """The same exact ratio as DuckDB SQL text, for reference queries.
 

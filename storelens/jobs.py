@@ -62,6 +62,10 @@ def rfm_segments_all(spark: SparkSession, location: str) -> DataFrame:
     return customers.rfm_segments_all(_shop(spark, location))
 
 
+def rfm_segment_migration(spark: SparkSession, location: str) -> DataFrame:
+    return customers.rfm_segment_migration(_shop(spark, location))
+
+
 def lapsed_customers(spark: SparkSession, location: str) -> DataFrame:
     return customers.lapsed_customers(_shop(spark, location))
 
@@ -314,10 +318,12 @@ def load_from_dump(spark: SparkSession, location: str) -> DataFrame:
 
 
 def register_report_views(spark: SparkSession, location: str) -> DataFrame:
-    """Register the thirteen view reports as ``v_<name>`` and list them."""
+    """Create the thirteen view reports as ``v_<name>`` over the shop's files and list them."""
     from storelens.sources.publish import register_views
+    from storelens.sources.tables import source_path
 
-    return register_views(_shop(spark, location))
+    tables = ("categories", "customers", "products", "orders")
+    return register_views(spark, {name: f"parquet.`{source_path(location, name)}`" for name in tables})
 
 
 def publish_report_snapshots(spark: SparkSession, location: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Customer reports: lifetime value, RFM segments, lapse and churn, cohorts.
 
-Per-customer aggregates are computed from lines pre-summed per customer and
-product (:func:`priced_rollup`), so the one wholesale account that places a
-large share of all lines is combined map-side before any shuffle. Customer
-attributes are attached after aggregation, and the RFM quartiles use the
-distributed :func:`global_order` instead of a single-task window.
+Lines are priced and then summed per customer, so the one wholesale account
+that places a large share of all lines is combined map-side before any shuffle.
+Customer attributes are attached after aggregation, and the RFM quartiles are
+told by their edges (:func:`quartile_scores`) instead of a single-task window.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,25 +17,25 @@ from pyspark.sql import functions as F
 from storelens.functions.numeric import pct, pct_sql, ratio, ratio_sql
 from storelens.model import BAD_SQL, REALISED_SQL, Shop, is_realised, month_label, month_start, realised_lines
 from storelens.operators.ranking import quartile_scores
-from storelens.operators.rollups import money, priced_rollup
+from storelens.operators.rollups import money
 
 # RFM segment labels by minimum total score (three quartile scores of 1-4).
 RFM_SEGMENTS = ((10, "Champion"), (7, "Loyal"), (4, "At Risk"))
 RFM_OTHERWISE = "Lost"
 
 
-def _customer_sales(shop: Shop) -> DataFrame:
-    """Per customer with a realised, priced line: lines, amount, last date."""
-    rolled = priced_rollup(
-        realised_lines(shop.orders),
-        shop.products,
-        ["customer_id"],
-        extra_aggs=[F.max("order_date").alias("last_order_date")],
-    )
-    return rolled.groupBy("customer_id").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("amount").alias("amount"),
-        F.max("last_order_date").alias("last_order_date"),
+def _customer_sales(shop: Shop, *by: Column) -> DataFrame:
+    """Per customer (and ``by``) with a realised, priced line: lines, amount, last date.
+
+    Lines are priced first and then summed once, so all of a customer's lines
+    are combined before the shuffle. The join on the product is on plain
+    scans, so it can be split where one product has very many lines.
+    """
+    prices = shop.products.select("product_id", "price")
+    return realised_lines(shop.orders).join(prices, "product_id").groupBy("customer_id", *by).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("price") * F.col("quantity")).alias("amount"),
+        F.max("order_date").alias("last_order_date"),
     )
 
 
@@ -117,30 +117,28 @@ def _segment(total: Column) -> Column:
 def _rfm_scored(shop: Shop) -> DataFrame:
     """RFM figures, total and segment per customer with a realised, priced
     line, plus that customer's last realised order date."""
-    base = (
-        _customer_sales(shop)
-        .join(shop.customers.select("customer_id", "customer_name"), "customer_id")
-        .crossJoin(_data_end(shop.orders))
-        .select(
-            "customer_id",
-            "customer_name",
-            F.datediff("_data_end", "last_order_date").alias("recency_days"),
-            F.col("lines").alias("frequency"),
-            money("amount").alias("monetary"),
-            "last_order_date",
-        )
-    )
-    scored = quartile_scores(
-        base,
-        {
-            "_r": ("recency_days", True, False),
-            "_f": ("frequency", False, True),
-            "_m": ("monetary", False, True),
-        },
-        tie_breaker="customer_id",
+    base = _customer_sales(shop).join(shop.customers.select("customer_id", "customer_name"), "customer_id").select(
+        "customer_id",
+        "customer_name",
+        F.col("lines").alias("frequency"),
+        money("amount").alias("monetary"),
+        "last_order_date",
     )
-    total = (F.col("_r") + F.col("_f") + F.col("_m")).cast("int")
-    return scored.select("*", total.alias("rfm_total"), _segment(total).alias("segment"))
+    scored = _with_segments(base)
+    recency = F.datediff("_data_end", "last_order_date").alias("recency_days")
+    return scored.crossJoin(_data_end(shop.orders)).select("*", recency).drop("_data_end")
+
+
+def _with_segments(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``rfm_total`` and ``segment`` of customers, within each group of ``by``.
+
+    The earliest last order is the greatest recency, whichever day that is
+    counted from.
+    """
+    keys = {"_r": ("last_order_date", False, False), "_f": ("frequency", False, True), "_m": ("monetary", False, True)}
+    scored = quartile_scores(sales, keys, tie_breaker="customer_id", by=by)
+    total = F.col("_r") + F.col("_f") + F.col("_m")
+    return scored.select("*", total.alias("rfm_total"), _segment(total).alias("segment")).drop(*keys)
 
 
 def rfm_segments_all(shop: Shop) -> DataFrame:
@@ -183,6 +181,68 @@ SELECT * FROM ({RFM_SEGMENTS_ALL_SQL}) ORDER BY rfm_total DESC, customer_id LIMI
 """
 
 
+def rfm_segment_migration(shop: Shop) -> DataFrame:
+    """How many customers move from each RFM segment to each other one between
+    consecutive quarter ends, to see whether retention work pays off.
+
+    A customer's segment at a quarter end is that of :func:`rfm_segments_all`
+    over the lines up to that day. Quarters that aren't over by the last order
+    date are left out. New buyers count from their second quarter end on.
+
+    The lines are read once and summed per customer and quarter. Each
+    customer's running totals are carried over quarters without an order, and
+    the quartiles of all quarter ends are found together.
+    """
+    quarter = F.trunc("order_date", "quarter").alias("_quarter")
+    # The quarter of the day after the last order is the first that isn't over.
+    end = shop.orders.agg(F.add_months(F.trunc(F.date_add(F.max("order_date"), 1), "quarter"), -3).alias("_last"))
+    own = Window.partitionBy("customer_id").orderBy("_quarter")
+    sales = (
+        _customer_sales(shop, quarter)
+        .join(shop.customers.select("customer_id"), "customer_id", "left_semi")
+        .crossJoin(F.broadcast(end))
+        .where("_quarter <= _last")
+        .select(
+            "customer_id",
+            F.sum("lines").over(own).alias("frequency"),
+            money(F.sum("amount").over(own)).alias("monetary"),
+            "last_order_date",
+            "_quarter",
+            F.coalesce(F.add_months(F.lead("_quarter").over(own), -3), "_last").alias("_until"),
+        )
+        .select("*", F.explode(F.expr("sequence(_quarter, _until, interval 3 months)")).alias("_start"))
+        .select("customer_id", "frequency", "monetary", "last_order_date", F.last_day(F.add_months("_start", 2)).alias("quarter_end"))
+    )
+    before = F.lag("segment").over(Window.partitionBy("customer_id").orderBy("quarter_end"))
+    moves = _with_segments(sales, by=["quarter_end"]).select("quarter_end", before.alias("from_segment"), F.col("segment").alias("to_segment"))
+    return (
+        moves.where("from_segment IS NOT NULL")
+        .groupBy("quarter_end", "from_segment", "to_segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .orderBy("quarter_end", "from_segment", "to_segment")
+    )
+
+
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH q AS (SELECT CAST(d + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end
+           FROM (SELECT unnest(generate_series(date_trunc('quarter', MIN(order_date)), MAX(order_date), INTERVAL 3 MONTH)) AS d
+                 FROM shop_order_lines)
+           WHERE d + INTERVAL 3 MONTH - INTERVAL 1 DAY <= (SELECT MAX(order_date) FROM shop_order_lines)),
+b AS (SELECT q.quarter_end, l.customer_id, MAX(l.order_date) AS last, COUNT(*) AS frequency, SUM(l.quantity * p.price) AS monetary
+      FROM q JOIN shop_order_lines l ON l.order_date <= q.quarter_end JOIN shop_products p USING (product_id)
+      JOIN shop_customers c ON c.customer_id = l.customer_id
+      WHERE {REALISED_SQL.replace('status', 'l.status')} GROUP BY 1, 2),
+t AS (SELECT quarter_end, customer_id, NTILE(4) OVER (PARTITION BY quarter_end ORDER BY last, customer_id)
+             + NTILE(4) OVER (PARTITION BY quarter_end ORDER BY frequency, customer_id)
+             + NTILE(4) OVER (PARTITION BY quarter_end ORDER BY monetary NULLS FIRST, customer_id) AS total FROM b),
+s AS (SELECT quarter_end, customer_id, CASE WHEN total >= 10 THEN 'Champion' WHEN total >= 7 THEN 'Loyal'
+                                            WHEN total >= 4 THEN 'At Risk' ELSE 'Lost' END AS segment FROM t)
+SELECT v.quarter_end, u.segment AS from_segment, v.segment AS to_segment, CAST(COUNT(*) AS BIGINT) AS customers
+FROM s u JOIN s v ON u.customer_id = v.customer_id AND v.quarter_end = last_day(CAST(u.quarter_end + INTERVAL 3 MONTH AS DATE))
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+
 def lapsed_customers_all(shop: Shop, inactive_days: int = 90) -> DataFrame:
     """Customers whose last line of any status is more than ``inactive_days``
     before the last order date of all lines."""
@@ -507,13 +567,6 @@ def approx_monthly_active_customers(shop: Shop, relative_error: float = 0.01) ->
     )
 
 
-APPROX_MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""
-SELECT strftime(order_date, '%Y-%m') AS order_month,
-       CAST(COUNT(DISTINCT customer_id) AS DOUBLE) AS active_customers_estimate
-FROM shop_order_lines WHERE {REALISED_SQL} GROUP BY 1 ORDER BY 1
-"""
-
-
 def customer_profile(shop: Shop) -> DataFrame:
     """One row per customer, buyers or not: lines of any status, realised
     priced lines and revenue, last realised order and RFM total and segment.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storelens.functions.numeric import pct, pct_sql, ratio, ratio_sql
 from storelens.model import BAD_SQL, REALISED_SQL, Shop, is_bad, is_realised, realised_lines
 from storelens.operators.pairs import item_pairs
-from storelens.operators.ranking import global_order
+from storelens.operators.ranking import running_total
 from storelens.operators.rollups import money, priced_rollup
 from storelens.session import checkpoint_dir
 
@@ -202,11 +202,7 @@ def product_abc_classification(shop: Shop, a: tuple = ABC_A_SHARE, b: tuple = AB
     """Pareto class of every sold product with a known category, from its
     cumulative share of realised revenue in descending revenue order (ties
     by id): share <= 80% is A, <= 95% is B, else C. ``a`` and ``b`` are the
-    bounds as fractions.
-
-    The running share comes from :func:`global_order`, which checkpoints, so
-    a registered view of this report is a snapshot taken when it was built.
-    """
+    bounds as fractions."""
     return _abc_of_products(_product_sales(shop), shop, a, b)
 
 
@@ -223,10 +219,7 @@ def _abc_of_products(product_sales: DataFrame, shop: Shop, a: tuple, b: tuple) -
             F.col("units").alias("units_sold"),
         )
     )
-    ordered = global_order(
-        sales, [F.desc_nulls_last("revenue"), F.asc("product_id")], running="revenue"
-    )
-    return ordered.select(
+    return running_total(sales, "revenue", "product_id").select(
         "product_id",
         "product_name",
         "category_name",
@@ -237,8 +230,8 @@ def _abc_of_products(product_sales: DataFrame, shop: Shop, a: tuple, b: tuple) -
 
 
 def _abc_columns(a: tuple, b: tuple) -> list[Column]:
-    """``cumulative_pct`` and ``abc_class`` from :func:`global_order`'s running
-    and total revenue, with class bounds ``a`` and ``b`` as fractions."""
+    """``cumulative_pct`` and ``abc_class`` from the ``_running`` and ``_total``
+    revenue, with class bounds ``a`` and ``b`` as fractions."""
     running, total = F.col("_running"), F.col("_total")
     klass = (
         F.when(_share_at_most(running, total, *a), F.lit(ABC_A))
@@ -268,9 +261,9 @@ def category_abc_classification(shop: Shop, a: tuple = ABC_A_SHARE, b: tuple = A
         )
         .select("category_name", money("_amount").alias("revenue"), "units_sold", "products_sold")
     )
-    ordered = global_order(
-        sales, [F.desc_nulls_last("revenue"), F.asc_nulls_first("category_name")], running="revenue"
-    )
+    # Categories are few, so a plain window will do.
+    order = Window.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_first("category_name")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = sales.select("*", F.sum("revenue").over(order).alias("_running"), F.sum("revenue").over(Window.partitionBy()).alias("_total"))
     return ordered.select(
         "category_name", "revenue", "units_sold", "products_sold", *_abc_columns(a, b)
     )

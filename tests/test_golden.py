@@ -4,6 +4,7 @@ exact tie in revenue, month ends), so they catch misreadings that an
 independent SQL version could share."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
@@ -237,3 +238,31 @@ def test_category_revenue_growth(shop):
         ("2023-04", "Garden", D("50.00"), None, None),
         ("2023-04", "Tools", D("450.00"), None, None),
     ]
+
+
+def test_segment_migration_over_three_quarter_ends(spark):
+    # A fourth order of customer 2 on the last day of September ends the third quarter.
+    shop = make_shop(spark, [*ORDERS, (10, 2, 5, 6, "2023-09-30", "Delivered")])
+    june, september = dt.date(2023, 6, 30), dt.date(2023, 9, 30)
+    assert [tuple(r) for r in C.rfm_segment_migration(shop).collect()] == [
+        (june, "At Risk", "Lost", 1),
+        (june, "At Risk", "Loyal", 1),
+        (september, "At Risk", "Lost", 1),
+        (september, "Lost", "Loyal", 1),
+        (september, "Loyal", "At Risk", 1),
+    ]
+    # A day earlier, the third quarter isn't over.
+    shop = make_shop(spark, [*ORDERS, (10, 2, 5, 6, "2023-09-29", "Delivered")])
+    assert {r.quarter_end for r in C.rfm_segment_migration(shop).collect()} == {june}
+
+
+def test_reports_read_the_lines_once(spark, tmp_path):
+    """Quartiles and running shares reuse one sum of the lines."""
+    shop = make_shop(spark)
+    shop.orders.write.parquet(f"{tmp_path}/orders")
+    shop = replace(shop, orders=spark.read.parquet(f"{tmp_path}/orders"))
+    for report in (C.rfm_segments_all, C.rfm_segment_migration, P.product_abc_classification):
+        df = report(shop)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert sum("FileScan" in line and "quantity" in line for line in plan.splitlines()) == 1, report.__name__

@@ -1,8 +1,11 @@
 """Publishing to a namespace, views and report snapshots."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from storelens import jobs
 from storelens.plans.catalog import QUERY_REPORTS, VIEW_REPORTS
 from storelens.sources.publish import ensure_namespace, publish_report_snapshots, register_views, replace_table, save_shop
 from storelens.sources.tables import read_shop
@@ -29,11 +32,32 @@ def test_save_shop_round_trip_and_rerun(spark, shop, scratch):
     assert "ingested_at" not in spark.table("shop_test.orders").columns
 
 
-def test_views_are_selectable(spark, shop):
-    names = [r.view_name for r in register_views(shop, as_of="2025-09-26").collect()]
+def assert_views_are_fresh(spark, shop):
+    for name, report in VIEW_REPORTS.items():
+        fresh = report(shop, as_of="2025-09-26") if name == "churned_customers" else report(shop)
+        view = spark.table(f"v_{name}")
+        assert view.dtypes == fresh.dtypes, name
+        assert sorted(view.collect(), key=str) == sorted(fresh.collect(), key=str), name
+
+
+def test_views_follow_their_tables(spark, scratch):
+    """After an append, and after the tables are replaced by others."""
+    first, other = read_shop(spark, data_dir("sf0.001")), read_shop(spark, data_dir("odd"))
+    save_shop(spark, first, "live_test", scratch)
+    tables = {name: f"live_test.{name}" for name in ("categories", "customers", "products", "orders")}
+    names = [r.view_name for r in register_views(spark, tables, as_of="2025-09-26").collect()]
     assert sorted(names) == sorted(f"v_{n}" for n in VIEW_REPORTS)
-    got = sorted(spark.sql("SELECT * FROM v_return_cancel_trend").collect())
-    assert got == sorted(VIEW_REPORTS["return_cancel_trend"](shop).collect())
+    more = other.orders.drop("ingested_at")
+    more.write.insertInto("live_test.orders")
+    assert_views_are_fresh(spark, replace(first, orders=first.orders.drop("ingested_at").unionByName(more)))
+    save_shop(spark, other, "live_test", scratch)
+    assert_views_are_fresh(spark, other)
+
+
+def test_views_over_files(spark):
+    jobs.register_report_views(spark, data_dir("sf0.001"))
+    want = VIEW_REPORTS["return_cancel_trend"](read_shop(spark, data_dir("sf0.001"))).collect()
+    assert spark.sql("SELECT * FROM v_return_cancel_trend").collect() == want
 
 
 def test_snapshot_counts_match_reports(spark, shop, scratch):

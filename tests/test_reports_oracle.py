@@ -3,11 +3,19 @@
 import pytest
 
 from storelens import jobs
-from storelens.plans.reference_sql import REFERENCE_SQL
+from storelens.plans import customers, operations, products, revenue
 from storelens.plans.quality import QUARANTINE_ORDER_LINES_SQL, check_constraints_sql
 from storelens.sources.tables import SOURCE_TABLES
 from tests.oracle import data_dir, duck_rows, same_rows, spark_rows
 
+# Each report's SQL stands beside it, under the report's name.
+REFERENCE_SQL = {
+    name.removesuffix("_SQL").lower(): sql
+    for module in (customers, operations, products, revenue)
+    for name, sql in vars(module).items()
+    if name.endswith("_SQL") and hasattr(jobs, name.removesuffix("_SQL").lower())
+} | {"churned_customers": customers.churned_customers_sql(jobs.CHURN_AS_OF)}
+
 # Reports whose row order is fully determined by their sort keys.
 ORDERED = {
     "monthly_revenue", "monthly_revenue_growth", "cumulative_revenue", "top_customers",
@@ -16,6 +24,7 @@ ORDERED = {
     "order_size_distribution", "seasonal_revenue", "acquisition_trend", "return_cancel_trend",
     "monthly_kpi_trend", "monthly_category_revenue", "top_products_per_category",
     "monthly_cohort_retention", "customer_order_value_bands", "category_revenue_growth",
+    "rfm_segment_migration",
 }
 
 
@@ -34,7 +43,7 @@ def test_report_matches_reference(spark, name, scale):
     [
         "rfm_segments_all", "product_abc_classification", "clv_by_cohort", "basket_affinity",
         "customer_profile", "monthly_cohort_retention", "category_abc_classification",
-        "customer_order_value_bands", "category_revenue_growth",
+        "customer_order_value_bands", "category_revenue_growth", "rfm_segment_migration",
     ],
 )
 def test_scaled_reports_match_reference(spark, name):
