@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import customers, operations, products, revenue
+from storelens.sources import dump
 from storelens.sources.tables import read_shop
 
 # The reporting day churn is measured against when a job pins it; the report
@@ -212,7 +213,10 @@ def product_association_rules(spark: SparkSession, location: str) -> DataFrame:
 
 # Load, validate and publish.
 
+# Each source has a namespace of its own, so that none replaces another's orders.
 SHOP_NAMESPACE = "shop"
+CHECKED_NAMESPACE = "shop_checked"
+EXPORT_NAMESPACE = "shop_export"
 REPORTS_NAMESPACE = "shop_reports"
 
 
@@ -250,9 +254,9 @@ def quarantine_order_lines(spark: SparkSession, location: str) -> DataFrame:
     publish_tables(
         spark,
         {"orders": publishable, "order_lines_quarantine": quarantined},
-        SHOP_NAMESPACE,
+        CHECKED_NAMESPACE,
     )
-    return spark.table(f"{SHOP_NAMESPACE}.order_lines_quarantine")
+    return spark.table(f"{CHECKED_NAMESPACE}.order_lines_quarantine")
 
 
 def clean_order_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -263,58 +267,48 @@ def clean_order_lines(spark: SparkSession, location: str) -> DataFrame:
     from storelens.sources.publish import publish_tables
 
     lines, quarantined = clean(_shop(spark, location))
-    publish_tables(spark, {"clean_order_lines": lines, "unclean_order_lines": quarantined}, SHOP_NAMESPACE)
-    return spark.table(f"{SHOP_NAMESPACE}.clean_order_lines")
+    publish_tables(spark, {"clean_order_lines": lines, "unclean_order_lines": quarantined}, CHECKED_NAMESPACE)
+    return spark.table(f"{CHECKED_NAMESPACE}.clean_order_lines")
 
 
-def _dump(spark: SparkSession, location: str):
-    from storelens.sources.dump import read_dump
+def _dump_lines(spark: SparkSession, location: str) -> DataFrame:
     from storelens.sources.tables import read_source
 
-    return read_dump(read_source(spark, location, "dump_lines"))
+    return read_source(spark, location, "dump_lines")
 
 
 def dump_categories(spark: SparkSession, location: str) -> DataFrame:
-    return _dump(spark, location)[0]["categories"]
+    return dump.read_dump_table(_dump_lines(spark, location), "categories")
 
 
 def dump_customers(spark: SparkSession, location: str) -> DataFrame:
-    return _dump(spark, location)[0]["customers"]
+    return dump.read_dump_table(_dump_lines(spark, location), "customers")
 
 
 def dump_products(spark: SparkSession, location: str) -> DataFrame:
-    return _dump(spark, location)[0]["products"]
+    return dump.read_dump_table(_dump_lines(spark, location), "products")
 
 
 def dump_orders(spark: SparkSession, location: str) -> DataFrame:
-    return _dump(spark, location)[0]["orders"]
+    return dump.read_dump_table(_dump_lines(spark, location), "orders")
 
 
 def dump_rejected_lines(spark: SparkSession, location: str) -> DataFrame:
-    return _dump(spark, location)[1]
+    return dump.rejected_lines(dump.parse_dump_lines(_dump_lines(spark, location)))
 
 
 def load_from_dump(spark: SparkSession, location: str) -> DataFrame:
-    """Parse the export scripts, quarantine unparsable lines, record the
+    """Parse the export scripts once, quarantine unparsable lines, record the
     constraint violations of the parsed tables and publish the four tables
-    into the shop namespace; returns ``table_name, row_count``."""
+    into the namespace of the exported shop; returns ``table_name, row_count``."""
     from storelens.plans.quality import check_constraints as check
-    from storelens.sources.dump import undeclared_range
     from storelens.sources.publish import publish_tables
-    from storelens.sources.tables import read_source
 
-    tables, rejected = _dump(spark, location)
-    publish_tables(
-        spark,
-        {
-            "dump_rejected_lines": rejected,
-            "dump_constraint_violations": check(
-                undeclared_range(read_source(spark, location, "dump_lines")), check_order_id=True
-            ),
-        },
-        SHOP_NAMESPACE,
-    )
-    return publish_tables(spark, tables, SHOP_NAMESPACE)
+    parsed = dump.stage_dump(_dump_lines(spark, location))
+    written = {name: dump.dump_table(parsed, name, wide=True) for name in dump.DUMP_TABLES}
+    findings = {"dump_rejected_lines": dump.rejected_lines(parsed), "dump_constraint_violations": check(written, check_order_id=True)}
+    publish_tables(spark, findings, EXPORT_NAMESPACE)
+    return publish_tables(spark, {name: dump.dump_table(parsed, name) for name in dump.DUMP_TABLES}, EXPORT_NAMESPACE)
 
 
 def register_report_views(spark: SparkSession, location: str) -> DataFrame:

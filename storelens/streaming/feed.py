@@ -1,8 +1,8 @@
 """The order-line feed as a stream, and its exactly-once ingestion.
 
 Lines land as Parquet files in a folder; :func:`order_feed` reads them as a
-stream. :func:`start_ingest` appends them to a published Parquet table
-partitioned by ingest day, dropping exact resent copies:
+stream. :func:`start_ingest` appends them to a published table partitioned by
+ingest day (see :func:`create_feed_table`), dropping exact resent copies:
 
 - copies inside one micro-batch are removed with ``dropDuplicates``;
 - copies of rows published by earlier batches are removed with a null-safe
@@ -37,6 +37,7 @@ from pyspark.sql.types import (
 )
 
 from storelens.model import ORDER_LINE_COLUMNS
+from storelens.sources.publish import table_location
 
 _TYPES = {"bigint": LongType(), "int": IntegerType(), "date": DateType(), "string": StringType(), "timestamp": TimestampType()}
 FEED_SCHEMA = StructType([StructField(name, _TYPES[kind]) for name, kind in ORDER_LINE_COLUMNS])
@@ -74,8 +75,15 @@ def _published_days(spark: SparkSession, table_path: str, days: list[str]) -> Da
         return None
 
 
-def append_new_lines(batch: DataFrame, table_path: str) -> None:
-    """Append the rows of ``batch`` not yet in the table at ``table_path``."""
+def create_feed_table(spark: SparkSession, table: str, location: str | None = None) -> None:
+    """Create the table that the feed is appended to, unless it exists."""
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in PUBLISHED_SCHEMA)
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({INGEST_DAY}){where}")
+
+
+def append_new_lines(batch: DataFrame, table: str) -> None:
+    """Append the rows of ``batch`` not yet in the published ``table``."""
     spark = batch.sparkSession
     fresh = batch.select(*FEED_COLUMNS).dropDuplicates().withColumn(
         INGEST_DAY, F.to_date("ingested_at")
@@ -92,7 +100,7 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
     if not span["days"] and not span["unstamped"]:
         return
     days = list(span["days"]) + ([NULL_PARTITION] if span["unstamped"] else [])
-    published = _published_days(spark, table_path, days)
+    published = _published_days(spark, table_location(spark, table), days)
     if published is not None:
         in_range = F.col("ingested_at").between(
             F.lit(span["first"]), F.lit(span["last"])
@@ -108,28 +116,26 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
         fresh = fresh.join(earlier, same & fresh[INGEST_DAY].eqNullSafe(earlier[INGEST_DAY]), "left_anti")
     # Arrival order inside each file keeps its ingested_at statistics tight
     # for the pruning above; sorting within tasks needs no shuffle.
-    fresh.sortWithinPartitions(INGEST_DAY, "ingested_at").write.mode("append").partitionBy(
-        INGEST_DAY
-    ).parquet(table_path)
+    fresh.sortWithinPartitions(INGEST_DAY, "ingested_at").write.insertInto(table)
 
 
 def start_ingest(
-    feed: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    feed: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start appending the feed to the table at ``table_path``.
+    """Start appending the feed to the published ``table``.
 
     With ``available_now`` the query processes everything that has landed and
     stops; otherwise it keeps running on a processing-time trigger.
     """
     writer = (
         feed.writeStream
-        .foreachBatch(lambda batch, _: append_new_lines(batch, table_path))
+        .foreachBatch(lambda batch, _: append_new_lines(batch, table))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def published_lines(spark: SparkSession, table_path: str) -> DataFrame:
+def published_lines(spark: SparkSession, table: str) -> DataFrame:
     """The ingested order lines with their seven source columns."""
-    return spark.read.parquet(table_path).select(*FEED_COLUMNS)
+    return spark.table(table).select(*FEED_COLUMNS)

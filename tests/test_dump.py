@@ -2,8 +2,9 @@
 
 import pytest
 
+from storelens import jobs
 from storelens.plans.quality import check_constraints
-from storelens.sources.dump import read_dump, undeclared_range
+from storelens.sources import dump
 from storelens.sources.tables import read_source
 from tests.dump_reference import expected
 from tests.oracle import data_dir
@@ -33,7 +34,8 @@ ODD_LINES = [
 
 
 def _check(spark, lines_df, pairs):
-    tables, rejected = read_dump(lines_df)
+    tables = {name: dump.read_dump_table(lines_df, name) for name in dump.DUMP_TABLES}
+    rejected = dump.rejected_lines(dump.parse_dump_lines(lines_df))
     want_tables, want_rejected = expected(pairs)
     for name, df in tables.items():
         got = {tuple(r) for r in df.collect()}
@@ -79,8 +81,21 @@ def test_long_and_badly_typed_lines(spark):
     ]
     rows = [(i, "made_up.sql", i + 1, line) for i, line in enumerate(lines)]
     df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string")
-    tables, rejected = read_dump(df)
-    assert tables["products"].count() == 5001
-    assert {r.line_no for r in rejected.collect()} == {2, 4, 5}
-    faults = {(r.column_name, r.rule): r.violations for r in check_constraints(undeclared_range(df)).where("table_name = 'products'").collect()}
+    parsed = dump.stage_dump(df)
+    assert dump.dump_table(parsed, "products").count() == 5001
+    assert {r.line_no for r in dump.rejected_lines(parsed).collect()} == {2, 4, 5}
+    written = {name: dump.dump_table(parsed, name, wide=True) for name in dump.DUMP_TABLES}
+    faults = {(r.column_name, r.rule): r.violations for r in check_constraints(written).where("table_name = 'products'").collect()}
     assert faults[("price", "decimal_range")] == 1 and ("price", "not_null") not in faults
+
+
+def test_load_publishes_tables_quarantine_and_violations(spark):
+    location = data_dir("sf0.01")
+    lines = read_source(spark, location, "dump_lines")
+    tables, rejected = expected([(r.line_id, r.line) for r in lines.select("line_id", "line").collect()])
+    counts = {r.table_name: r.row_count for r in jobs.load_from_dump(spark, location).collect()}
+    assert counts == {name: len(rows) for name, rows in tables.items()}
+    assert {r.line_id for r in spark.table("shop_export.dump_rejected_lines").collect()} == rejected != set()
+    assert sorted(map(tuple, spark.table("shop_export.products").collect()), key=str) == sorted(tables["products"], key=str)
+    found = {(r.table_name, r.column_name, r.rule): r.violations for r in spark.table("shop_export.dump_constraint_violations").collect()}
+    assert found[("customers", "city", "not_null")] == sum(row[3] is None for row in tables["customers"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens import jobs
 from storelens.plans.catalog import QUERY_REPORTS, VIEW_REPORTS
-from storelens.sources.publish import ensure_namespace, publish_report_snapshots, register_views, replace_table, save_shop
+from storelens.sources.publish import earlier_copies, ensure_namespace, publish_report_snapshots, register_views, replace_table, save_shop
 from storelens.sources.tables import read_shop
 from tests.oracle import data_dir
 
@@ -78,3 +78,14 @@ def test_failed_write_keeps_the_earlier_table(spark, scratch):
     with pytest.raises(Exception, match="made up for the test"):
         replace_table(spark, broken, "safe_test", "numbers")
     assert spark.table("safe_test.numbers").count() == 3
+
+
+def test_replaced_tables_list_their_earlier_copies(spark, scratch):
+    ensure_namespace(spark, "copies_test", scratch)
+    for n in range(3):
+        replace_table(spark, spark.range(n), "copies_test", "numbers")
+    assert spark.table("copies_test.numbers").count() == 2
+    assert [spark.read.parquet(path).count() for path in earlier_copies(spark, "copies_test.numbers")] == [1, 0]
+    replace_table(spark, spark.range(5).withColumnRenamed("id", "other"), "copies_test", "numbers")
+    assert spark.table("copies_test.numbers").columns == ["other"]
+    assert len(earlier_copies(spark, "copies_test.numbers")) == 3

@@ -108,6 +108,6 @@ def test_quarantine_splits_every_line_once(spark):
     quarantined = spark_rows(jobs.quarantine_order_lines(spark, location))
     ok, why = same_rows(quarantined, duck_rows(location, QUARANTINE_ORDER_LINES_SQL))
     assert ok, why
-    published = spark.table("shop.orders").count()
+    published = spark.table("shop_checked.orders").count()
     total = duck_rows(location, "SELECT COUNT(*) FROM shop_order_lines")[0][0]
     assert published + len(quarantined) == total

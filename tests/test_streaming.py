@@ -6,9 +6,11 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
 
 from storelens.model import Shop
 from storelens.plans import operations, revenue
+from storelens.sources.publish import ensure_namespace
 from storelens.streaming import feed, monthly
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
@@ -51,14 +53,26 @@ def _batch_shop(spark):
 
 
 def test_ingest_keeps_each_distinct_line_once(spark, scratch):
-    out = _run(spark, scratch, feed.start_ingest)
-    got = sorted(tuple(r) for r in feed.published_lines(spark, out).collect())
+    ensure_namespace(spark, "feed_test", scratch)
+
+    def start(stream, out, checkpoint):
+        feed.create_feed_table(spark, "feed_test.orders", out)
+        return feed.start_ingest(stream, "feed_test.orders", checkpoint)
+
+    _run(spark, scratch, start)
+    got = sorted(tuple(r) for r in feed.published_lines(spark, "feed_test.orders").collect())
     want = sorted(set(FIRST + SECOND))
     assert got == want
 
 
-def test_replaying_a_batch_adds_nothing(spark, scratch):
-    table = os.path.join(scratch, "table")
+@pytest.fixture()
+def table(spark, scratch):
+    name = f"default.feed_{os.path.basename(scratch).replace('-', '_')}"
+    feed.create_feed_table(spark, name, os.path.join(scratch, "table"))
+    return name
+
+
+def test_replaying_a_batch_adds_nothing(spark, table):
     batch = _lines(spark, FIRST)
     feed.append_new_lines(batch, table)
     feed.append_new_lines(batch, table)
@@ -69,7 +83,7 @@ def test_stream_monthly_revenue_equals_batch_report(spark, scratch):
     shop = _batch_shop(spark)
 
     def start(stream, out, checkpoint):
-        return monthly.start_complete_table(monthly.monthly_revenue_state(stream, shop.products), out, checkpoint)
+        return monthly.start_monthly_table(monthly.monthly_revenue_state(stream, shop.products), out, checkpoint)
 
     got = [tuple(r) for r in monthly.read_monthly_revenue(spark, _run(spark, scratch, start)).collect()]
     want = [tuple(r) for r in revenue.monthly_revenue(shop).collect()]
@@ -81,14 +95,13 @@ def test_stream_return_cancel_trend_equals_batch_report(spark, scratch):
     shop = _batch_shop(spark)
 
     def start(stream, out, checkpoint):
-        return monthly.start_complete_table(monthly.return_cancel_state(stream), out, checkpoint)
+        return monthly.start_monthly_table(monthly.return_cancel_state(stream), out, checkpoint)
 
     got = [tuple(r) for r in monthly.read_return_cancel_trend(spark, _run(spark, scratch, start)).collect()]
     assert got == [tuple(r) for r in operations.return_cancel_trend(shop).collect()]
 
 
-def test_replays_with_unstamped_and_resent_lines_add_nothing(spark, scratch):
-    table = os.path.join(scratch, "table")
+def test_replays_with_unstamped_and_resent_lines_add_nothing(spark, table):
     # Made-up lines: one without an arrival time, one resent a day later
     # inside a batch whose arrival range also covers a new line.
     unstamped = (8, 15, 100, 1, dt.date(2024, 3, 3), "Delivered", None)
