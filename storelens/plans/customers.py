@@ -551,20 +551,35 @@ SELECT CAST({ratio_sql('SUM(gap)', 'COUNT(gap)', 0)} AS BIGINT) AS avg_days_to_s
 """
 
 
-def approx_monthly_active_customers(shop: Shop, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct realised buyers per order month (HyperLogLog++ with
-    the given relative standard deviation); unknown customers count."""
-    return (
-        realised_lines(shop.orders)
-        .groupBy(month_start("order_date").alias("_month"))
-        .agg(
-            F.approx_count_distinct("customer_id", rsd=relative_error)
-            .cast("double")
-            .alias("active_customers_estimate")
-        )
-        .select(month_label("_month").alias("order_month"), "active_customers_estimate")
-        .orderBy("order_month")
-    )
+# Binary logarithm of a sketch's buckets; the relative standard error is 1.04 / sqrt(buckets), about 1.1 %.
+SKETCH_BUCKETS = 13
+
+
+def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
+    """``order_date, buyers``: a HyperLogLog sketch of each day's realised
+    buyers, unknown customers included.
+
+    Sketches can be stored and merged. When lines arrive, append the sketches
+    of those lines alone, whatever days they belong to: a buyer that is already
+    in a day's other sketches isn't counted again.
+    """
+    return realised_lines(orders).groupBy("order_date").agg(F.hll_sketch_agg("customer_id", SKETCH_BUCKETS).alias("buyers"))
+
+
+def monthly_buyers(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct realised buyers per order month from
+    :func:`daily_buyer_sketches`, of which a day may have several."""
+    per_month = sketches.groupBy(month_start("order_date").alias("_month")).agg(F.hll_union_agg("buyers").alias("_buyers"))
+    return per_month.select(
+        month_label("_month").alias("order_month"),
+        F.hll_sketch_estimate("_buyers").cast("double").alias("active_customers_estimate"),
+    ).orderBy("order_month")
+
+
+def approx_monthly_active_customers(shop: Shop) -> DataFrame:
+    """Estimated distinct realised buyers per order month, with a relative
+    standard error of about 1.1 %; unknown customers count."""
+    return monthly_buyers(daily_buyer_sketches(shop.orders))
 
 
 def customer_profile(shop: Shop) -> DataFrame:

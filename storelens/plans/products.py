@@ -39,6 +39,10 @@ STOCK_WARNING = "Warning – Reorder soon"
 STOCK_OK = "OK"
 
 
+# Parts that a product's orders are dealt into where one product can have very many.
+ORDER_SHARES = 16
+
+
 def _product_sales(shop: Shop) -> DataFrame:
     """Per product with a realised line: lines, units, amount, first and last
     order dates, and the product's own columns."""
@@ -528,7 +532,10 @@ def product_association_rules(shop: Shop, min_orders: int = 10) -> DataFrame:
     items = realised_lines(shop.orders).join(names, "product_id", "left_semi").select("order_id", "product_id").distinct()
     bought = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = bought.where(F.col("_orders") >= min_orders)
-    pairs = item_pairs(items.join(frequent, "product_id", "left_semi")).where(F.col("pairs") >= min_orders)
+    # Each product stands once for every share of orders, so that the lines of a hot one spread over as many tasks.
+    shares = frequent.select("product_id", F.explode(F.sequence(F.lit(0), F.lit(ORDER_SHARES - 1))).alias("_share"))
+    shared = items.withColumn("_share", F.pmod("order_id", F.lit(ORDER_SHARES)).cast("int"))
+    pairs = item_pairs(shared.join(shares, ["product_id", "_share"], "left_semi")).where(F.col("pairs") >= min_orders)
     ways = F.array(
         F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("companion_id")),
         F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("companion_id")),
@@ -550,8 +557,8 @@ def product_association_rules(shop: Shop, min_orders: int = 10) -> DataFrame:
             F.col("pairs").alias("orders_together"),
             (F.col("pairs") / F.col("_baskets")).alias("support"),
             confidence.alias("confidence"),
-            # One product in the divisor makes lift the same in both directions.
-            (F.col("pairs") * F.col("_baskets") / (F.col("_orders") * F.col("_companion_orders"))).alias("lift"),
+            # One product in the divisor makes lift the same in both directions. Doubles don't overflow.
+            (F.col("pairs").cast("double") * F.col("_baskets") / (F.col("_orders").cast("double") * F.col("_companion_orders"))).alias("lift"),
         )
     )
 

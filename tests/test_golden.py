@@ -266,3 +266,14 @@ def test_reports_read_the_lines_once(spark, tmp_path):
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
         assert sum("FileScan" in line and "quantity" in line for line in plan.splitlines()) == 1, report.__name__
+
+
+def test_new_lines_update_a_month_from_their_own_sketches(spark):
+    shop = make_shop(spark)
+    early = shop.orders.where("order_date < '2023-04-29'")
+    kept = C.daily_buyer_sketches(early)
+    # The second batch repeats the lines of 28 April, which changes nothing.
+    late = C.daily_buyer_sketches(shop.orders.where("order_date >= '2023-04-28'"))
+    merged = C.monthly_buyers(kept.unionByName(late)).collect()
+    assert merged == C.approx_monthly_active_customers(shop).collect()
+    assert [tuple(r) for r in merged] == [("2023-01", 2.0), ("2023-02", 2.0), ("2023-04", 2.0)]
