@@ -211,12 +211,21 @@ def product_association_rules(spark: SparkSession, location: str) -> DataFrame:
     return products.product_association_rules(_shop(spark, location))
 
 
+def revenue_by_arrival_month(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.revenue_by_arrival_month(_shop(spark, location))
+
+
+def customer_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    return products.customer_recommendations(_shop(spark, location))
+
+
 # Load, validate and publish.
 
 # Each source has a namespace of its own, so that none replaces another's orders.
 SHOP_NAMESPACE = "shop"
 CHECKED_NAMESPACE = "shop_checked"
 EXPORT_NAMESPACE = "shop_export"
+COMBINED_NAMESPACE = "all_shops"
 REPORTS_NAMESPACE = "shop_reports"
 
 
@@ -311,6 +320,21 @@ def load_from_dump(spark: SparkSession, location: str) -> DataFrame:
     return publish_tables(spark, {name: dump.dump_table(parsed, name) for name in dump.DUMP_TABLES}, EXPORT_NAMESPACE)
 
 
+def combined_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the clean order lines of the shop and of the exported shop as
+    one ``sales`` table, and the others, as received and with their reason, as
+    ``quarantined_lines``; returns the sales."""
+    from storelens.model import Shop
+    from storelens.plans.combined import combined_sales as combine
+    from storelens.sources.publish import publish_tables
+
+    parsed = dump.stage_dump(_dump_lines(spark, location))
+    exported = Shop(**{name: dump.dump_table(parsed, name) for name in dump.DUMP_TABLES})
+    sales, quarantined = combine({"main": _shop(spark, location), "export": exported})
+    publish_tables(spark, {"sales": sales, "quarantined_lines": quarantined}, COMBINED_NAMESPACE)
+    return spark.table(f"{COMBINED_NAMESPACE}.sales")
+
+
 def register_report_views(spark: SparkSession, location: str) -> DataFrame:
     """Create the thirteen view reports as ``v_<name>`` over the shop's files and list them."""
     from storelens.sources.publish import register_views

@@ -39,8 +39,8 @@ STOCK_WARNING = "Warning – Reorder soon"
 STOCK_OK = "OK"
 
 
-# Parts that a product's orders are dealt into where one product can have very many.
-ORDER_SHARES = 16
+# Parts that a product's orders or buyers are dealt into where one product can have very many.
+SHARES = 16
 
 
 def _product_sales(shop: Shop) -> DataFrame:
@@ -520,34 +520,51 @@ LEFT JOIN abc ON abc.product_id = p.product_id LEFT JOIN inv ON inv.product_id =
 """
 
 
-def product_association_rules(shop: Shop, min_orders: int = 10) -> DataFrame:
-    """Which product to suggest to buyers of another.
+def _baskets(shop: Shop) -> DataFrame:
+    """The distinct known products on each order's realised lines."""
+    known = shop.products.select("product_id").distinct()
+    return realised_lines(shop.orders).join(known, "product_id", "left_semi").select("order_id", "product_id").distinct()
 
-    A basket is the set of known products on an order's realised lines. Two
-    products that at least ``min_orders`` baskets share give one row per
-    direction, with support, confidence and lift as exact quotients. Products
-    in fewer baskets can't reach that and are left out before pairing.
-    """
-    names = shop.products.select("product_id", "product_name").dropDuplicates(["product_id"])
-    items = realised_lines(shop.orders).join(names, "product_id", "left_semi").select("order_id", "product_id").distinct()
+
+def _bought_together(items: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame]:
+    """Products in at least ``min_orders`` baskets, with their number, and the
+    companions of each: ``product_id, companion_id, pairs`` in both directions."""
     bought = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = bought.where(F.col("_orders") >= min_orders)
     # Each product stands once for every share of orders, so that the lines of a hot one spread over as many tasks.
-    shares = frequent.select("product_id", F.explode(F.sequence(F.lit(0), F.lit(ORDER_SHARES - 1))).alias("_share"))
-    shared = items.withColumn("_share", F.pmod("order_id", F.lit(ORDER_SHARES)).cast("int"))
+    shares = frequent.select("product_id", _every_share())
+    shared = items.withColumn("_share", _share_of("order_id"))
     pairs = item_pairs(shared.join(shares, ["product_id", "_share"], "left_semi")).where(F.col("pairs") >= min_orders)
     ways = F.array(
         F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("companion_id")),
         F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("companion_id")),
     )
-    known = frequent.join(names, "product_id")
-    companions = known.toDF("companion_id", "_companion_orders", "companion_name")
+    return frequent, pairs.select(F.inline(ways), "pairs")
+
+
+def _every_share() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share")
+
+
+def _share_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SHARES)).cast("int")
+
+
+def product_association_rules(shop: Shop, min_orders: int = 10) -> DataFrame:
+    """Which product to suggest to buyers of another.
+
+    A basket is the set of known products on an order's realised lines. Two
+    products that at least ``min_orders`` baskets share give one row per
+    direction, with support, confidence and lift as exact quotients. Products
+    in fewer baskets can't reach that and are left out before pairing.
+    """
+    items = _baskets(shop)
+    frequent, companions = _bought_together(items, min_orders)
+    known = frequent.join(shop.products.select("product_id", "product_name").dropDuplicates(["product_id"]), "product_id")
     baskets = F.broadcast(items.agg(F.count_distinct("order_id").alias("_baskets")))
-    confidence = F.col("pairs") / F.col("_orders")
     return (
-        pairs.select(F.inline(ways), "pairs")
-        .join(known, "product_id")
-        .join(companions, "companion_id")
+        companions.join(known, "product_id")
+        .join(known.toDF("companion_id", "_companion_orders", "companion_name"), "companion_id")
         .crossJoin(baskets)
         .select(
             "product_id",
@@ -556,7 +573,7 @@ def product_association_rules(shop: Shop, min_orders: int = 10) -> DataFrame:
             "companion_name",
             F.col("pairs").alias("orders_together"),
             (F.col("pairs") / F.col("_baskets")).alias("support"),
-            confidence.alias("confidence"),
+            (F.col("pairs") / F.col("_orders")).alias("confidence"),
             # One product in the divisor makes lift the same in both directions. Doubles don't overflow.
             (F.col("pairs").cast("double") * F.col("_baskets") / (F.col("_orders").cast("double") * F.col("_companion_orders"))).alias("lift"),
         )
@@ -577,3 +594,56 @@ SELECT c.product_id, c.companion_id, p.product_name, q.product_name AS companion
 FROM c JOIN n USING (product_id) JOIN n m ON m.product_id = c.companion_id
 JOIN shop_products p ON p.product_id = c.product_id JOIN shop_products q ON q.product_id = c.companion_id, t
 """
+
+
+def customer_recommendations(shop: Shop, n: int = 5, min_orders: int = 10) -> DataFrame:
+    """The ``n`` products to suggest next to every customer, for cross-selling.
+
+    A product's score is the greatest confidence that any product the customer
+    has bought gives it (see :func:`product_association_rules`); ``because_of``
+    is that product, the lowest id on ties. Products already bought are never
+    suggested. Equal scores go by product id. Customers without a suggestion
+    have no row.
+
+    Of the companions of a bought product, only the best count: as many as the
+    customer has bought products, and ``n`` more. Any other has at least ``n``
+    before it that the customer hasn't bought.
+    """
+    frequent, companions = _bought_together(_baskets(shop), min_orders)
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "companion_id")).alias("_place")
+    rules = companions.join(frequent, "product_id").select("product_id", "companion_id", (F.col("pairs") / F.col("_orders")).alias("score"))
+    rules = rules.select("*", place).select("*", _every_share())
+    bought = realised_lines(shop.orders).join(shop.customers, "customer_id", "left_semi").select("customer_id", "product_id").distinct()
+    sized = bought.withColumn("_bought", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))).withColumn("_share", _share_of("customer_id"))
+    reasons = sized.join(rules, ["product_id", "_share"]).where(F.col("_place") <= F.col("_bought") + n)
+    best = F.max(F.struct("score", (-F.col("product_id")).alias("_reason"))).alias("_best")
+    scored = (
+        reasons.groupBy("customer_id", F.col("companion_id").alias("product_id")).agg(best)
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .select("customer_id", "product_id", (-F.col("_best._reason")).alias("because_of"), "_best.score")
+    )
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    names = shop.products.select("product_id", "product_name")
+    return (
+        scored.withColumn("suggestion_rank", rank)
+        .where(F.col("suggestion_rank") <= n)
+        .join(names, "product_id")
+        .select("customer_id", "suggestion_rank", "product_id", "product_name", "because_of", "score")
+    )
+
+
+CUSTOMER_RECOMMENDATIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT order_id, customer_id, product_id FROM shop_order_lines WHERE {REALISED_SQL}),
+i AS (SELECT DISTINCT order_id, product_id FROM r WHERE product_id IN (SELECT product_id FROM shop_products)),
+n AS (SELECT product_id, COUNT(*) AS orders FROM i GROUP BY 1),
+c AS (SELECT a.product_id, b.product_id AS companion, COUNT(*) AS together
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2 HAVING COUNT(*) >= 10),
+b AS (SELECT DISTINCT customer_id, product_id FROM r WHERE customer_id IN (SELECT customer_id FROM shop_customers)),
+s AS (SELECT b.customer_id, c.companion AS product_id, b.product_id AS because_of, together / orders AS score
+      FROM b JOIN c USING (product_id) JOIN n USING (product_id)
+      WHERE NOT EXISTS (SELECT 1 FROM b h WHERE h.customer_id = b.customer_id AND h.product_id = c.companion)
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY b.customer_id, c.companion ORDER BY together / orders DESC, b.product_id) = 1),
+k AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS suggestion_rank FROM s)
+SELECT customer_id, suggestion_rank, product_id, p.product_name, because_of, score
+FROM k JOIN shop_products p USING (product_id) WHERE suggestion_rank <= 5
+"""

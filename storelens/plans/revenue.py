@@ -483,3 +483,42 @@ SELECT {_band_case_sql()[1]} AS value_band, orders, customers,
        {pct_sql('revenue', 'SUM(revenue) OVER ()', n_scale=2, d_scale=2)} AS revenue_share_pct
 FROM g ORDER BY band
 """
+
+
+def revenue_by_arrival_month(shop: Shop) -> DataFrame:
+    """How much of each order month's revenue was known by each later month, as
+    late lines arrived, to judge when a month is final.
+
+    Realised lines with a known product are summed by the months of their order
+    and of their arrival (``ingested_at``). ``revenue_known`` adds up what had
+    arrived by then; ``known_pct`` is its share of the month's whole revenue.
+    """
+    priced = realised_lines(shop.orders).join(shop.products.select("product_id", "price"), "product_id")
+    arrived = priced.groupBy(month_start("order_date").alias("_month"), month_start("ingested_at").alias("_arrival")).agg(
+        F.count(F.lit(1)).alias("lines_arrived"), money(F.sum(F.col("price") * F.col("quantity"))).alias("revenue_arrived")
+    )
+    # One row for each two months: small enough for a window per order month.
+    month = Window.partitionBy("_month")
+    so_far = month.orderBy("_arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.sum("revenue_arrived").over(so_far)
+    return arrived.select(
+        month_label("_month").alias("order_month"),
+        month_label("_arrival").alias("arrival_month"),
+        "lines_arrived",
+        "revenue_arrived",
+        money(known).alias("revenue_known"),
+        pct(known, F.sum("revenue_arrived").over(month)).alias("known_pct"),
+    ).orderBy("order_month", "arrival_month")
+
+
+REVENUE_BY_ARRIVAL_MONTH_SQL = f"""
+WITH m AS (SELECT strftime(l.order_date, '%Y-%m') AS order_month, strftime(l.ingested_at AT TIME ZONE 'UTC', '%Y-%m') AS arrival_month,
+                  COUNT(*) AS lines, SUM(l.quantity * p.price) AS revenue
+           FROM shop_order_lines l JOIN shop_products p USING (product_id)
+           WHERE {REALISED_SQL.replace('status', 'l.status')} GROUP BY 1, 2),
+k AS (SELECT *, SUM(revenue) OVER (PARTITION BY order_month ORDER BY arrival_month) AS known,
+             SUM(revenue) OVER (PARTITION BY order_month) AS total FROM m)
+SELECT order_month, arrival_month, CAST(lines AS BIGINT) AS lines_arrived, CAST(revenue AS DECIMAL(38,2)) AS revenue_arrived,
+       CAST(known AS DECIMAL(38,2)) AS revenue_known, {pct_sql('known', 'total', n_scale=2, d_scale=2)} AS known_pct
+FROM k ORDER BY order_month, arrival_month
+"""
