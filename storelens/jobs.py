@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import customers, operations, products, revenue
+from storelens.plans import customers, forecasts, operations, products, revenue
 from storelens.sources import dump
 from storelens.sources.tables import read_shop
 
@@ -219,6 +219,14 @@ def customer_recommendations(spark: SparkSession, location: str) -> DataFrame:
     return products.customer_recommendations(_shop(spark, location))
 
 
+def churn_risk(spark: SparkSession, location: str) -> DataFrame:
+    return forecasts.churn_risk(_shop(spark, location))
+
+
+def reorder_levels(spark: SparkSession, location: str) -> DataFrame:
+    return forecasts.reorder_levels(_shop(spark, location))
+
+
 # Load, validate and publish.
 
 # Each source has a namespace of its own, so that none replaces another's orders.

@@ -1,9 +1,12 @@
 """Cleaned order lines and association rules, worked out by hand."""
 
 import os
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from storelens.plans.combined import combined_sales
 from storelens.plans.products import PRODUCT_ASSOCIATION_RULES_SQL, product_association_rules
 from storelens.plans.quality import clean_order_lines
 from storelens.sources.tables import read_shop
@@ -45,3 +48,17 @@ def test_association_rules_match_sql(spark):
     got = sorted(tuple(r) for r in product_association_rules(read_shop(spark, folder)).collect())
     assert [r[:5] for r in got] == [r[:5] for r in want] and len(got) > 0
     assert all(a == pytest.approx(b) for g, w in zip(got, want) for a, b in zip(g[5:], w[5:]))
+
+
+def test_combined_sales(spark):
+    """Both shops use the same ids; names that look alike meet."""
+    lines = [(1, 1, 1, 2, "2023-01-31", " delivered\t"), (1, 1, 1, 2, "2023-01-31", "Delivered"), (3, 99, 1, 1, "2023-01-31", "Shipped"), (4, 1, 3, 1, "2023-01-31", "Returned")]
+    main, export = make_shop(spark, lines), make_shop(spark, lines[:1])
+    # Made-up spellings: a decomposed accent and upper case against a composed one and blanks.
+    main = replace(main, categories=main.categories.withColumn("category_name", F.lit("CAFE\u0301")))
+    export = replace(export, categories=export.categories.withColumn("category_name", F.lit("\tCaf\u00e9 ")).where("category_id = 1"))
+    sales, quarantined = combined_sales({"main": main, "export": export})
+    assert sorted((r.shop, r.order_id, r.category, r.status, str(r.amount)) for r in sales.collect()) == [
+        ("export", 1, "caf\u00e9", "Delivered", "20.00"), ("main", 1, "caf\u00e9", "Delivered", "20.00"), ("main", 4, "caf\u00e9", "Returned", "5.00"),
+    ]
+    assert [(r.shop, r.order_id, r.reason) for r in quarantined.collect()] == [("main", 3, "unknown_customer")]
