@@ -11,9 +11,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Distinct chunks that are remembered, about 80 MB; beyond it, the memory starts afresh.
-REMEMBERED = 300_000
-
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices start, start + 1... of every run, one run after the other."""
@@ -27,13 +24,15 @@ class ChunkIds:
     ``cut`` turns an array of texts into lists of chunks; ``encode`` turns new
     chunks into their ids (all in one array) and the number of ids of each.
     ``at_once`` bytes of text are put together at a time; a longer text is
-    taken alone.
+    taken alone. ``remembered`` distinct chunks take about 80 MB for each
+    300,000; beyond them, the memory starts afresh.
     """
 
     def __init__(
-        self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], at_once: int = 1_000_000
+        self, cut: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        at_once: int = 1_000_000, remembered: int = 300_000,
     ):
-        self.cut, self.encode, self.at_once = cut, encode, at_once
+        self.cut, self.encode, self.at_once, self.remembered = cut, encode, at_once, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -42,7 +41,7 @@ class ChunkIds:
 
     def _known(self, chunks: list[str]) -> np.ndarray:
         """The numbers of ``chunks``, which are distinct; new ones are encoded."""
-        if len(self.numbers) > REMEMBERED:
+        if len(self.numbers) > self.remembered:
             self._forget()
         new = [c for c in chunks if c not in self.numbers]
         if new:

@@ -28,6 +28,7 @@ from tokenizers import Tokenizer
 from storelens.llm.chunk_ids import ChunkIds, spread
 from storelens.llm.storage import saved
 
+#: Bits of the longest code, or two more than the ids in use need, if that is more.
 LONGEST_CODE = 16
 CHECKPOINT = 512
 BLOCK_IDS = 500_000
@@ -50,7 +51,7 @@ class TextEncoder:
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
         self.end = end
-        self.chunks = ChunkIds(pc.ascii_split_whitespace, self._encode)
+        self.chunks = ChunkIds(pc.ascii_split_whitespace, self._encode, at_once=8_000_000, remembered=800_000)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Letters make one run; letters and then a comma or full stop make two.
@@ -93,8 +94,8 @@ def _encoder(tokenizer_json: str, end: int) -> TextEncoder:
     return TextEncoder(tokenizer_json, end)
 
 
-def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
-    """Bits of each id's code (0: never used): the best prefix code of at most ``longest`` bits.
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Bits of each id's code (0: never used): the best prefix code of limited length.
 
     Package-merge: each level pairs up the cheapest items of the one before
     and merges them with the ids; how often an id is among the items needed
@@ -102,8 +103,7 @@ def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
     """
     used = np.flatnonzero(counts)
     lengths = np.zeros(len(counts), np.int64)
-    if len(used) > 2**longest:
-        raise ValueError(f"{len(used)} ids don't fit codes of {longest} bits")
+    longest = max(LONGEST_CODE, len(used).bit_length() + 2)
     if len(used) < 2:
         lengths[used] = 1
         return lengths
@@ -133,14 +133,16 @@ class HuffmanCode:
     def __post_init__(self):
         used = np.flatnonzero(self.lengths)
         order = used[np.lexsort((used, self.lengths[used]))]
-        steps = 1 << (LONGEST_CODE - self.lengths[order])
+        longest = int(self.lengths.max(initial=1))
+        steps = 1 << (longest - self.lengths[order])
         first = np.cumsum(steps) - steps  # of the table's rows that start with this code
         codes = np.zeros(len(self.lengths), np.uint64)
-        codes[order] = first >> (LONGEST_CODE - self.lengths[order])
-        table = np.zeros(2**LONGEST_CODE, np.int32)
+        codes[order] = first >> (longest - self.lengths[order])
+        table = np.zeros(2**longest, np.int32)
         table[: steps.sum()] = np.repeat(order, steps)
         object.__setattr__(self, "codes", codes)
         object.__setattr__(self, "table", table)
+        object.__setattr__(self, "longest", longest)
 
     def encode(self, ids: np.ndarray) -> tuple[np.ndarray, bytes]:
         """Bit offsets of every CHECKPOINT-th id, and the bits."""
@@ -164,8 +166,8 @@ class HuffmanCode:
         for k in range(len(out)):
             if k == n - (len(at) - 1) * CHECKPOINT:  # the last stretch may be shorter
                 at = at[:-1]
-            shift = (64 - LONGEST_CODE - (at & 31)).astype(np.uint64)
-            ids = self.table[(pairs[at >> 5] >> shift).astype(np.int64) & (2**LONGEST_CODE - 1)]
+            shift = (64 - self.longest - (at & 31)).astype(np.uint64)
+            ids = self.table[(pairs[at >> 5] >> shift).astype(np.int64) & (2**self.longest - 1)]
             out[k, : len(at)] = ids
             at = at + lengths[ids]
         return out.T.reshape(-1)[:n]

@@ -1,11 +1,15 @@
 """Text operators against brute force, on small made-up rows with odd ones among them."""
 
 import os
+import zlib
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from storelens.llm import curriculum, exact_dedup, paragraph_sketch, repeated_text, simhash, token_files, tool_calls, toxicity, unigram, url_filter
 from storelens.llm.components import connected_components
@@ -96,6 +100,22 @@ def test_token_files_round_trip(spark, scratch):
     assert got == sorted((r[0] or -1, encoder.encode(r[1] or "", add_special_tokens=False).ids + [2]) for r in DOCS)
 
 
+def test_token_files_of_a_large_vocabulary(spark, scratch):
+    """More ids than 16 bits can tell apart, against the tokenizers library."""
+    words = [f"w{k}" for k in range(70_000)]
+    tokenizer = Tokenizer(WordLevel({word: k for k, word in enumerate(words)}, unk_token="w0"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    texts = [" ".join(words[k::7]) for k in range(7)] + ["", "w69999 w3"]
+    token_files.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), scratch + "/files", tokenizer.to_str(), end=2)
+    want, start = [], 0
+    for k, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text).ids, 2], "<u4")
+        want.append((k, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    got = token_files.read_documents(spark, scratch + "/files", with_ids=False)
+    assert sorted(tuple(r) for r in got.select("doc", "start", "n_tokens", "ids_crc32").collect()) == want
+
+
 def test_huffman_code_is_limited_and_complete():
     counts = np.array([2**min(k, 40) for k in range(50)])
     lengths = token_files.code_lengths(counts)
