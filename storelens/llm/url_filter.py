@@ -51,21 +51,20 @@ def judge(urls: DataFrame, rules: DataFrame, url: str = "url", default: str = "a
     URLs that are NULL or lack ``://`` have an empty host and path and fit no
     rule. Repeated rows stay; an empty list or table is fine.
     """
-    given = urls.drop(*({"host", "path", "rule", "verdict"} - {url}))
+    given = F.struct(*(F.col(f"`{c}`") for c in urls.columns)).alias("row")
+    rows = urls.select(given, host(F.col(f"`{url}`")).alias("host"), path(F.col(f"`{url}`")).alias("path"))
     rules = saved(rules.where("rule is not null").groupBy("rule").agg(F.min("verdict").alias("verdict")), "rules")
     n_rules = rules.count()
     # Few values: no more than the longest path has characters.
     lengths = sorted(r[0] for r in rules.select((F.length("rule") - F.instr("rule", "/") + 1).alias("n")).distinct().collect())
-    rows = given.withColumns({"__host": host(F.col(url)), "__path": path(F.col(url))})
-    distinct = rows.select(F.col("__host").alias("host"), F.col("__path").alias("path")).where("host != ''").distinct()
+    distinct = rows.select("host", "path").where("host != ''").distinct()
     possible = distinct.select("host", "path", F.explode(_possible_rules(lengths)).alias("rule"))
     hits = BlockedBloomFilter.of(rules, "rule", n_rules).possible(possible, F.col("rule"))
     listed = F.broadcast(rules) if n_rules <= BROADCAST_RULES else rules.hint("shuffle_hash")
     best = F.max(F.struct(F.length("rule").alias("n"), F.length(F.substring_index("rule", "/", 1)).alias("host_n"), "rule", "verdict"))
     judged = hits.join(listed, "rule").groupBy("host", "path").agg(best.alias("best"))
-    found = judged.select(F.col("host").alias("__host"), F.col("path").alias("__path"), F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
-    return (
-        rows.join(found, ["__host", "__path"], "left")
-        .withColumn("verdict", F.coalesce("verdict", F.lit(default)))
-        .select(*(F.col(f"`{c}`") for c in given.columns), F.col("__host").alias("host"), F.col("__path").alias("path"), "rule", "verdict")
-    )
+    # Stored first, so that the join can be split where one URL has very many rows. Rows without a URL don't take part.
+    found = saved(judged.select("host", "path", "best.rule", "best.verdict"), "judged")
+    decided = rows.where("host != ''").join(found, ["host", "path"], "left").unionByName(rows.where("host = ''"), allowMissingColumns=True)
+    kept = [F.col("row").getField(c).alias(c) for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
+    return decided.select(*kept, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
