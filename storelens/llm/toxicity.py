@@ -22,13 +22,11 @@ from pyspark.sql import functions as F
 from storelens.llm.storage import saved
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Share of toxic texts among all that have a voter's term.
-SURE = 0.95
-#: Terms that may become voters.
-MOST_TERMS = 2_000
+#: Least share of toxic texts among all that have a voter's term. The label model weighs what is less than sure.
+LIKELY = 0.9
+#: How often terms are chosen that together cover the toxic texts: the first set votes, all are features of the classifier.
+COVERS = 4
 CLEAR_CORRELATION = 0.5
-#: Voters that hold before any label is seen; each is the first five letters of an insult.
-SEED_LEXICON = ("idiot", "moron", "stupi", "worth", "disgu", "pathe", "trash", "scum", "loser", "clown")
 PATTERNS = {
     "exclamations": re.compile(r"!{2,}"),
     "symbols": re.compile(r"[#$%&*@]{3,}"),
@@ -105,11 +103,11 @@ class LinearModel:
     def trained(cls, terms: list[str], present: np.ndarray, p: np.ndarray, rounds: int = 30) -> LinearModel:
         """Logistic regression of probabilities ``p`` on the terms ``present`` in each text.
 
-        Newton's method with a ridge towards the seed model, which so decides
-        on insults that the sample lacks.
+        Newton's method with a ridge, so that terms which always go together
+        share their weight.
         """
         x = np.hstack([present, np.ones((len(present), 1))])
-        start = np.array([SEED_MODEL.weights.get(t, 0.0) for t in terms] + [SEED_MODEL.bias])
+        start = np.append(np.zeros(len(terms)), NOTHING_KNOWN.bias)
         ridge = np.append(np.full(len(terms), 0.1), 0.001)
         w = start.copy()
         for _ in range(rounds):
@@ -123,7 +121,8 @@ class LinearModel:
         return cls({t: float(v) for t, v in zip(terms, w[:-1], strict=True)}, float(w[-1]))
 
 
-SEED_MODEL = LinearModel(dict.fromkeys(SEED_LEXICON, 6.0), -3.0)
+#: Without labels to learn from, no text counts as toxic.
+NOTHING_KNOWN = LinearModel({}, -3.0)
 
 
 def _covering(toxic: np.ndarray, least: int) -> list[int]:
@@ -132,8 +131,8 @@ def _covering(toxic: np.ndarray, least: int) -> list[int]:
     Copies of one toxic text share all their words; this way they add only
     the words that other toxic texts have too.
     """
-    chosen, left = [], toxic.copy()
-    while left.size and (counts := left.sum(axis=0)).max() >= least:
+    chosen, left = [], toxic
+    while left.size and (counts := left.sum(axis=0, dtype=np.int64)).max() >= least:
         chosen.append(int(counts.argmax()))
         left = left[left[:, chosen[-1]] == 0]
     return chosen
@@ -147,7 +146,7 @@ def fit(
     ``labels`` (id and a 0/1 label) marks some documents. At most
     ``sample_rows`` labelled documents, chosen by the hash of their
     identifier, are used. Rows without label or text don't count. Without any
-    toxic or any clean labelled document the seed lexicon alone decides.
+    toxic or any clean labelled document no text counts as toxic.
     """
     marked = labels.where(F.col(label).isNotNull() & F.col(id).isNotNull()).select(F.col(id).alias("__id"), F.col(label).cast("int").alias("toxic"))
     chosen = marked.orderBy(F.xxhash64("__id"), "__id").limit(sample_rows)
@@ -165,12 +164,13 @@ def fit(
     sample = saved(joined.select("toxic", "text").mapInPandas(features, "toxic int, terms array<string>, patterns array<string>"), "sample")
     n, n_toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if n_toxic in (0, n):
-        return SEED_MODEL
+        return NOTHING_KNOWN
     least = max(2, round(0.002 * n_toxic))
     counts = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic"))
-    marking = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= SURE * F.col("texts")))
-    best = marking.orderBy(F.desc("toxic"), "term").limit(MOST_TERMS).toPandas()["term"]
-    terms = sorted({*best, *SEED_LEXICON})
+    marking = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= LIKELY * F.col("texts")))
+    # No more than the sample's toxic texts have words. Surer terms come first, and so win ties.
+    ordered = marking.orderBy(F.desc(F.col("toxic") / F.col("texts")), F.desc("toxic"), "term")
+    terms = ordered.toPandas()["term"].tolist()
     numbers = {t: i for i, t in enumerate(terms)}
 
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,17 +180,24 @@ def fit(
 
     rows = sample.mapInPandas(numbered, "toxic int, terms array<int>, patterns array<string>").toPandas()
     rows = sorted(zip(rows["toxic"], map(sorted, rows["terms"]), map(sorted, rows["patterns"]), strict=True))  # sums agree in every run
-    present = np.zeros((len(rows), len(terms)))
+    present = np.zeros((len(rows), len(terms)), np.uint8)
     for i, (_, found, _) in enumerate(rows):
         present[i, found] = 1
     marked_toxic = np.array([toxic == 1 for toxic, _, _ in rows])
-    voters = sorted({*_covering(present[marked_toxic], least), *(numbers[t] for t in SEED_LEXICON)})
+    covers, left = [], present[marked_toxic]
+    for _ in range(COVERS):
+        covers.append(_covering(left, least))
+        left = left.copy()
+        left[:, covers[-1]] = 0
+    voters, features = covers[0], [t for cover in covers for t in cover]
+    if not voters:
+        return NOTHING_KNOWN
     lexicon = present[:, voters]
     insulting = lexicon.any(axis=1)
     surface = np.array([[name in found for name in PATTERNS] for _, _, found in rows])
     votes = np.hstack([lexicon, ~insulting[:, None], surface]).astype(np.float64)  # the middle one votes for clean texts
     model = LabelModel.fitted(votes, np.where(insulting, 0.9, 0.02))
-    return LinearModel.trained([terms[v] for v in voters], lexicon, model.posterior(votes))
+    return LinearModel.trained([terms[t] for t in features], present[:, features], model.posterior(votes))
 
 
 def toxicity(text: Column, model: LinearModel) -> Column:
