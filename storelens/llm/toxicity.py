@@ -109,14 +109,23 @@ class LinearModel:
         x = np.hstack([present, np.ones((len(present), 1))])
         start = np.append(np.zeros(len(terms)), NOTHING_KNOWN.bias)
         ridge = np.append(np.full(len(terms), 0.1), 0.001)
-        w = start.copy()
+
+        def loss(w: np.ndarray) -> float:
+            z = x @ w
+            return float((np.logaddexp(0, z) - p * z).sum() + (ridge * (w - start) ** 2).sum() / 2)
+
+        w, held = start, loss(start)
         for _ in range(rounds):
             q = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             slope = x.T @ (q - p) + ridge * (w - start)
             curve = (x * (q * (1 - q))[:, None]).T @ x + np.diag(ridge)
             step = np.linalg.solve(curve, slope)
-            w = w - step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
-            if np.abs(step).max() < 1e-6:
+            # A full step can leap over the best weights and back; halved steps can't.
+            while np.abs(step).max() > 1e-6 and loss(w - step) > held - 1e-4 * slope @ step:
+                step = step / 2
+            w = w - step
+            held = loss(w)
+            if np.abs(step).max() <= 1e-6:
                 break
         return cls({t: float(v) for t, v in zip(terms, w[:-1], strict=True)}, float(w[-1]))
 

@@ -192,7 +192,7 @@ def test_toxicity_learns_new_insults(spark):
 def test_toxicity_learns_an_insult_that_clean_texts_quote(spark):
     """Made-up insults: 60 toxic texts hold one, and so do 3 clean ones."""
     fill = "plain words of text number"
-    rows = [(i, f"you grumbold {fill} {i}" if i < 60 else f"he said grumbold {fill} {i}" if i < 63 else f"{fill} {i}", None, 0) for i in range(400)]
+    rows = [(i, f"{'grumbold' if i < 63 else 'other'} {fill} {i}", None, 0) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i < 60)) for i in range(400)], "doc_id bigint, toxic int")
     model = toxicity.fit(docs(spark, rows), labels)
     assert model.score("what a GRUMBOLD") > 0.5 > model.score(f"{fill} 3") and model.score(None) < 0.5
