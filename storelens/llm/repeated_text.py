@@ -6,10 +6,12 @@ removed. Equal strings are found by sorting suffixes with a difference cover
 named, the names are sorted the same way until none repeats, the other suffixes
 are merged in, and neighbours are compared by their first 50 bytes.
 
-Suffixes are dealt out by the smallest hash among the 16-byte strings of each
+Suffixes are dealt out by the smallest hash among the 20-byte strings of each
 50 bytes, so equal strings meet in one task. Most text repeats nowhere: a first
 pass finds the hashes that occur in several documents, and only text around
-those is sorted.
+those is sorted. Shorter strings would often be common phrases, of which a
+larger corpus repeats ever more without repeating 50 bytes. Text that is alone
+with a hash, however many documents hold it, needs no sorting either.
 
 A passage that many documents share, each with other text around it, makes a
 large group of strings with one smallest hash. Such groups are split: each
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from storelens.llm.chunk_ids import spread
 from storelens.llm.storage import saved
 
-LENGTH, GRAM = 50, 16
+LENGTH, GRAM = 50, 20
 #: Bits of the filter of repeated hashes; it is sent to every executor. When full it only lets more text through.
 MOST_BITS = 2**28
 #: Bytes of text that one sort takes, unless a single group of strings is larger.
@@ -91,7 +93,8 @@ def _grams(data: np.ndarray) -> np.ndarray:
     two = one[:-1] * power(1) + one[1:]
     four = two[:-2] * power(2) + two[2:]
     eight = four[:-4] * power(4) + four[4:]
-    h = eight[:-8] * power(8) + eight[8:]
+    sixteen = eight[:-8] * power(8) + eight[8:]
+    h = sixteen[:-4] * power(4) + four[16:]
     h ^= h >> _U(32)
     h *= _U(0xBF58476D1CE4E5B9)
     return h ^ (h >> _U(29))
@@ -102,9 +105,9 @@ def _groups(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if len(data) < LENGTH:
         return np.empty(0, _U), *(np.empty(0, np.int64) for _ in range(3))
     least = _grams(data)
-    for step in (1, 2, 4, 8, 16):
+    for step in (1, 2, 4, 8):
         least = np.minimum(least[:-step], least[step:])
-    last = LENGTH - GRAM + 1 - 32
+    last = LENGTH - GRAM + 1 - 16
     least = np.minimum(least[:-last], least[last:])  # of the LENGTH - GRAM + 1 hashes from each position
     document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[: len(least)]
     inside = np.arange(len(least)) + LENGTH <= ends[document]
@@ -129,43 +132,49 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
             first = last
 
 
+def _keys(h: np.ndarray, tasks: int) -> np.ndarray:
+    """What hashes are counted by: their task, then 32 of their bits. Clashes only let more text through."""
+    # Smallest hashes are small, so tasks are set by a second hash.
+    return ((h * _U(_BASE)) >> _U(33)) % _U(tasks) << _U(32) | h & _U(2**32 - 1)
+
+
 def _hashes(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
     """Each document's hashes, packed by the task that counts them; ``more`` has a hash again for every further _STEP bytes of its text."""
     for _, data, ends in _read(batches):
         h, _, size, document = _groups(data, ends)
-        order = np.lexsort((document, h))
-        h, document, length = h[order], document[order], size[order] + LENGTH - 1
-        once = np.ones(len(h), bool)
-        once[1:] = (h[1:] != h[:-1]) | (document[1:] != document[:-1])
-        h = h[once]
-        more = np.repeat(h, np.add.reduceat(length, np.flatnonzero(once)) // _STEP) if len(h) else h
-        # The hashes are sorted: ranges of them go to tasks. Smallest hashes are small, so the range is set by a second hash.
-        packed = [_packed(x, tasks) for x in (h, more)]
+        key = _keys(h, tasks)
+        order = np.argsort(key, kind="stable")  # documents stay in order
+        key, document, length = key[order], document[order], size[order] + LENGTH - 1
+        once = np.ones(len(key), bool)
+        once[1:] = (key[1:] != key[:-1]) | (document[1:] != document[:-1])
+        key = key[once]
+        more = np.repeat(key, np.add.reduceat(length, np.flatnonzero(once)) // _STEP) if len(key) else key
+        packed = [_packed(x, tasks) for x in (key, more)]
         yield pa.RecordBatch.from_arrays([pa.array(range(tasks), pa.int32()), *packed], names=["task", "hashes", "more"])
 
 
-def _packed(h: np.ndarray, tasks: int) -> pa.Array:
-    task = ((h * _U(_BASE)) >> _U(33)) % _U(tasks)
-    order = np.argsort(task, kind="stable")
-    h, edges = h[order], np.searchsorted(task[order], np.arange(tasks + 1))
-    return pa.array([h[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
+def _packed(key: np.ndarray, tasks: int) -> pa.Array:
+    edges, bits = np.searchsorted(key, np.arange(tasks + 1).astype(np.uint64) << _U(32)), key.astype(np.uint32)
+    return pa.array([bits[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], group_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The hashes that may be in several documents or whose text may be over ``group_bytes``, which makes them large."""
-    held, more = [np.empty(0, _U)], [np.empty(0, _U)]
+    """The keys of hashes that may be in several documents or whose text may be over ``group_bytes``, which makes them large."""
+    task, held, more = 0, [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
     for batch in batches:
+        if batch.num_rows:
+            task = batch.column("task")[0].as_py()
         for column, to in (("hashes", held), ("more", more)):
-            to.extend(np.frombuffer(x, np.uint64) for x in batch.column(column).to_pylist())
-    h = np.sort(np.concatenate(held))
-    edges = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1], [True]])) if len(h) else np.zeros(1, np.int64)
-    h, steps = h[edges[:-1]], np.diff(edges)
+            to.extend(np.frombuffer(x, np.uint32) for x in batch.column(column).to_pylist())
+    bits = np.sort(np.concatenate(held))
+    edges = np.flatnonzero(np.concatenate([[True], bits[1:] != bits[:-1], [True]])) if len(bits) else np.zeros(1, np.int64)
+    bits, steps = bits[edges[:-1]], np.diff(edges)
     again = steps > 1
     further, times = np.unique(np.concatenate(more), return_counts=True)
-    steps[np.searchsorted(h, further)] += times
+    steps[np.searchsorted(bits, further)] += times
     large = steps * _STEP > group_bytes
     kept = again | large
-    yield pa.RecordBatch.from_arrays([pa.array(h[kept].view(np.int64)), pa.array(large[kept])], names=["hash", "large"])
+    yield pa.RecordBatch.from_arrays([pa.array(bits[kept].astype(np.int64) | task << 32), pa.array(large[kept])], names=["hash", "large"])
 
 
 def _in_filter(h: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -203,7 +212,7 @@ def _rows(h: np.ndarray, id: np.ndarray, start: np.ndarray, known: np.ndarray, l
     return pa.RecordBatch.from_arrays([*numbers, texts], names=["hash", "id", "start", "known", "text"])
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch], shared, tasks: int) -> Iterator[pa.RecordBatch]:
     """The text of every run of strings whose hash may be repeated.
 
     Large groups come as single strings. Where ``known`` isn't 0, an earlier
@@ -212,10 +221,11 @@ def _stretches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordB
     words, large = shared.value
     for ids, data, ends in _read(batches):
         h, first, size, document = _groups(data, ends)
-        hit = _in_filter(h, words)
-        h, first, size, document = h[hit], first[hit], size[hit], document[hit]
+        key = _keys(h, tasks)
+        hit = _in_filter(key, words)
+        h, key, first, size, document = h[hit], key[hit], first[hit], size[hit], document[hit]
         id, begin = ids[document].astype(np.int64), (ends - np.diff(ends, prepend=0))[document]
-        split = np.isin(h, large)
+        split = np.isin(key, large)
         if split.any():
             yield from _single_strings(data, first[split], size[split], id[split], begin[split])
             h, first, size, id, begin = (x[~split] for x in (h, first, size, id, begin))
@@ -250,12 +260,10 @@ def _marked(marks: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(marks & (turns | (edge[:-1] == 1))), np.flatnonzero(marks & (np.append(turns[1:], True) | (edge[1:] == -1)))
 
 
-def _first_documents(texts: list[bytes], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every LENGTH-byte string in ``texts``: the least of ``first`` among the texts that hold it, and where each text's begin."""
-    size = np.array([len(t) for t in texts])
-    data = np.frombuffer(b"".join(texts), np.uint8)
+def _first_documents(data: np.ndarray, size: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For every LENGTH-byte string of texts that lie one after the other in ``data``: the least of ``first`` among the texts that hold it."""
     order = suffix_order(data.astype(np.int64) + 1)
-    owner = np.repeat(np.arange(len(texts)), size)
+    owner = np.repeat(np.arange(len(size)), size)
     ends = np.cumsum(size)
     order = order[order + LENGTH <= ends[owner[order]]]
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
@@ -271,36 +279,21 @@ def _first_documents(texts: list[bytes], first: np.ndarray) -> tuple[np.ndarray,
     least = np.minimum.reduceat(first[owner[order]], groups)
     out = np.zeros(len(data), np.int64)
     out[order] = np.repeat(least, np.diff(np.append(groups, len(order))))
-    return out, ends - size
+    return out
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Removed bytes (id, start, end) of each stretch; equal strings are in the same task, sorted by hash."""
+def _as_spans(id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(id), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], names=["id", "start", "end"])
 
-    def spans(table: pa.Table) -> pa.RecordBatch:
-        texts = table["text"].combine_chunks()
-        texts = (texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts).dictionary_encode()
-        which, ids = texts.indices.to_numpy(), table["id"].to_numpy()
-        distinct = texts.dictionary.to_pylist()
-        first = np.full(len(distinct), np.iinfo(np.int64).max)
-        np.minimum.at(first, which, ids)
-        least, begins = _first_documents(distinct, first)
-        count = np.array([len(t) for t in distinct])[which] - LENGTH + 1
-        row = np.repeat(np.arange(len(which)), count)
-        removed = least[spread(begins[which], count)] < ids[row]
-        begin, last = _marked(removed, row)  # neighbouring removed strings of a row make one span
-        start = table["start"].to_numpy()[row[begin]] - (np.cumsum(count) - count)[row[begin]]
-        return as_batch(ids[row[begin]], start + begin, start + last + LENGTH)
-
-    def as_batch(id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(id), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], names=["id", "start", "end"])
 
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Removed bytes (id, start, end) of each stretch; equal strings are in the same task, sorted by hash."""
     held, size = [], 0
     for batch in batches:
         known = batch.column("known").to_numpy()
         if known.any():
             id, start = (batch.column(c).to_numpy()[known > 0] for c in ("id", "start"))
-            yield as_batch(id, start, start + known[known > 0] + LENGTH - 1)
+            yield _as_spans(id, start, start + known[known > 0] + LENGTH - 1)
             batch = batch.filter(pa.array(known == 0))
         if not batch.num_rows:
             continue
@@ -308,22 +301,44 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size += batch.column("text").nbytes
         h = batch.column("hash").to_numpy()
         cut = int(np.searchsorted(h, h[-1]))  # strings of the last hash may go on in the next batch
-        if size > 4 * SORT_BYTES and cut:
-            yield from _in_parts(pa.Table.from_batches([*held[:-1], batch.slice(0, cut)]), spans)
+        if size > 8 * SORT_BYTES and cut:
+            yield from _compared(pa.Table.from_batches([*held[:-1], batch.slice(0, cut)]))
             held, size = [batch.slice(cut)], 0
     if held:
-        yield from _in_parts(pa.Table.from_batches(held), spans)
-
-
-def _in_parts(table: pa.Table, spans) -> Iterator[pa.RecordBatch]:
-    """``spans`` of groups of whole hashes with about SORT_BYTES of text each."""
-    h = table["hash"].to_numpy()
-    edges = np.append(np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]])), len(h))
-    sizes = np.concatenate([[0], np.cumsum(pa.compute.binary_length(table["text"]).to_numpy())])[edges]
+        yield from _compared(pa.Table.from_batches(held))
+
+
+def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``_spans`` of groups of whole hashes; only groups of different texts are sorted, about SORT_BYTES at a time."""
+    texts = table["text"].combine_chunks()
+    texts = (texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts).dictionary_encode()
+    which, distinct = texts.indices.to_numpy(), texts.dictionary  # in order of appearance, so sorted by hash
+    h, id, start = (table[c].to_numpy() for c in ("hash", "id", "start"))
+    size, first, group = pa.compute.binary_length(distinct).to_numpy().astype(np.int64), np.full(len(distinct), np.iinfo(np.int64).max), np.empty(len(distinct), np.int64)
+    np.minimum.at(first, which, id)
+    group[which] = h
+    new = np.concatenate([[True], group[1:] != group[:-1], [True]])
+    sorts = ~(new[:-1] & new[1:])
+    gone = ~sorts[which] & (first[which] < id)
+    yield _as_spans(id[gone], start[gone], start[gone] + size[which[gone]])
+
+    left = sorts[which]
+    which, h, id, start = (np.cumsum(sorts) - 1)[which[left]], h[left], id[left], start[left]
+    size, first, group = size[sorts], first[sorts], group[sorts]
+    data = np.frombuffer(b"".join(distinct.filter(pa.array(sorts)).to_pylist()), np.uint8)
+    edges, rows = (np.append(np.flatnonzero(np.diff(x, prepend=x[:1] - 1)), len(x)) for x in (group, h))
+    at = np.concatenate([[0], np.cumsum(size)])
     k = 0
     while k < len(edges) - 1:
-        last = max(k + 1, int(np.searchsorted(sizes, sizes[k] + SORT_BYTES, "right")) - 1)
-        yield spans(table.slice(edges[k], edges[last] - edges[k]))
+        last = max(k + 1, int(np.searchsorted(at[edges], at[edges[k]] + SORT_BYTES, "right")) - 1)
+        a, b, own = edges[k], edges[last], slice(rows[k], rows[last])
+        least = _first_documents(data[at[a] : at[b]], size[a:b], first[a:b])
+        count = size[which[own]] - LENGTH + 1
+        row = np.repeat(np.arange(len(count)), count)
+        removed = least[spread(at[which[own]] - at[a], count)] < id[own][row]
+        begin, end = _marked(removed, row)  # neighbouring removed strings of a row make one span
+        shift = start[own][row[begin]] - (np.cumsum(count) - count)[row[begin]]
+        yield _as_spans(id[own][row[begin]], shift + begin, shift + end + LENGTH)
         k = last
 
 
@@ -339,7 +354,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", id: str = "doc_id", grou
     repeated = saved(hashes.mapInArrow(partial(_repeated, group_bytes=group_bytes), "hash bigint, large boolean"), "repeated")
     large = repeated.where("large").select("hash").toArrow()["hash"].to_numpy().view(np.uint64)
     shared = spark.sparkContext.broadcast((_filter(repeated.select("hash")), large))
-    stretches = rows.mapInArrow(partial(_stretches, shared=shared), "hash bigint, id bigint, start int, known int, text binary")
+    stretches = rows.mapInArrow(partial(_stretches, shared=shared, tasks=tasks), "hash bigint, id bigint, start int, known int, text binary")
     return stretches.repartition("hash").sortWithinPartitions("hash").mapInArrow(_spans, "id bigint, start int, end int")
 
 

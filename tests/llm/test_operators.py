@@ -82,6 +82,19 @@ def test_repeats_around_a_passage_that_very_many_documents_share(spark):
     assert repeated_text.without_repeats(rows).where(wrong).count() == 0
 
 
+def test_common_phrases_and_mere_copies_are_not_sorted(monkeypatch):
+    rng = np.random.default_rng(5)
+    # Made-up text: both documents have the same 16-byte phrase again and again, each time with other bytes after it.
+    one, two = (b"".join(b"matter of fact, " + rng.bytes(12) for _ in range(200)) for _ in range(2))
+    hashes = [repeated_text._groups(np.frombuffer(x, np.uint8), np.array([len(x)]))[0] for x in (one, two)]
+    assert len(hashes[0]) > 100 and not np.intersect1d(*hashes).size
+
+    monkeypatch.setattr(repeated_text, "suffix_order", None)
+    rows = pa.table({"hash": [5, 5, 7], "id": [2, 1, 3], "start": pa.array([4, 0, 0], pa.int32()), "text": [one[:60], one[:60], two[:70]]})
+    rows = rows.set_column(3, "text", rows["text"].cast(pa.binary()))
+    assert pa.Table.from_batches(repeated_text._compared(rows)).to_pylist() == [{"id": 2, "start": 4, "end": 64}]
+
+
 def test_mix_meets_targets(spark):
     rows = curriculum.mix(docs(spark), most=3).collect()
     assert len(rows) == len(DOCS)
