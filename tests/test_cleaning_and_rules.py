@@ -26,6 +26,17 @@ def test_clean_order_lines(spark):
         (3, "unknown_status"), (4, "unknown_status"), (5, "null_quantity"), (6, "unknown_customer"), (7, "unknown_product")]
 
 
+def held_while_reading(lines):
+    """Whether lines are collected by order in the tasks that read them, whose memory grows with their files."""
+    _, dealt, below = lines._jdf.queryExecution().executedPlan().toString().partition("REPARTITION_BY_COL")
+    return not dealt or "keys=[order_id" in below
+
+
+def test_lines_are_not_held_while_reading(spark):
+    shop = make_shop(spark, [(1, 1, 1, 2, "2023-01-31", "Shipped")])
+    assert not held_while_reading(clean_order_lines(shop)[0])
+
+
 def test_association_rules(spark):
     # Baskets: {1, 2} twice, {1}, {3}; the cancelled and the unknown product don't count.
     bought = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (3, 1), (4, 3), (4, 99)]
