@@ -35,6 +35,7 @@ def held_while_reading(lines):
 def test_lines_are_not_held_while_reading(spark):
     shop = make_shop(spark, [(1, 1, 1, 2, "2023-01-31", "Shipped")])
     assert not held_while_reading(clean_order_lines(shop)[0])
+    assert not held_while_reading(combined_sales({"main": shop})[0])
 
 
 def test_association_rules(spark):
