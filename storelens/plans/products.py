@@ -523,7 +523,9 @@ LEFT JOIN abc ON abc.product_id = p.product_id LEFT JOIN inv ON inv.product_id =
 def _baskets(shop: Shop) -> DataFrame:
     """The distinct known products on each order's realised lines."""
     known = shop.products.select("product_id").distinct()
-    return realised_lines(shop.orders).join(known, "product_id", "left_semi").select("order_id", "product_id").distinct()
+    lines = realised_lines(shop.orders).join(known, "product_id", "left_semi").select("order_id", "product_id")
+    # Few lines repeat: dealt out first, they are compared in small parts, not all that a task has read.
+    return lines.repartition("order_id", "product_id").distinct()
 
 
 def _bought_together(items: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.plans.combined import combined_sales
-from storelens.plans.products import PRODUCT_ASSOCIATION_RULES_SQL, product_association_rules
+from storelens.plans.products import PRODUCT_ASSOCIATION_RULES_SQL, _baskets, product_association_rules
 from storelens.plans.quality import clean_order_lines
 from storelens.sources.tables import read_shop
 from tests.test_golden import make_shop, rows
@@ -36,6 +36,7 @@ def test_lines_are_not_held_while_reading(spark):
     shop = make_shop(spark, [(1, 1, 1, 2, "2023-01-31", "Shipped")])
     assert not held_while_reading(clean_order_lines(shop)[0])
     assert not held_while_reading(combined_sales({"main": shop})[0])
+    assert not held_while_reading(_baskets(shop))
 
 
 def test_association_rules(spark):
