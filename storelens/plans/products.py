@@ -42,6 +42,15 @@ STOCK_OK = "OK"
 # Parts that a product's orders or buyers are dealt into where one product can have very many.
 SHARES = 16
 
+# Companions of a product that travel in one row, at most.
+LISTED = 16
+
+# Customers whose suggestions one task ranks, about. Unpacked lists need many times the memory that they have when sent.
+CUSTOMERS_A_PART = 20_000
+
+# Bought products above which a customer's suggestions are dealt into parts, one for about as many.
+MANY_BOUGHT = 1000
+
 
 def _product_sales(shop: Shop) -> DataFrame:
     """Per product with a realised line: lines, units, amount, first and last
@@ -598,6 +607,11 @@ JOIN shop_products p ON p.product_id = c.product_id JOIN shop_products q ON q.pr
 """
 
 
+def _part_of(offer: Column) -> Column:
+    """The part of a customer's suggestions that has this one. Only where very many products are bought is there more than one."""
+    return F.pmod(F.xxhash64(offer.companion_id), F.floor(F.col("_others") / MANY_BOUGHT) + 1)
+
+
 def customer_recommendations(shop: Shop, n: int = 5, min_orders: int = 10) -> DataFrame:
     """The ``n`` products to suggest next to every customer, for cross-selling.
 
@@ -607,21 +621,35 @@ def customer_recommendations(shop: Shop, n: int = 5, min_orders: int = 10) -> Da
     suggested. Equal scores go by product id. Customers without a suggestion
     have no row.
 
-    Of the companions of a bought product, only the best count: as many as the
-    customer has bought products, and ``n`` more. Any other has at least ``n``
-    before it that the customer hasn't bought.
+    Of the companions of a bought product, only the best count: ``n``, and as
+    many as the customer has bought other products. Any later one has at least
+    ``n`` before it that the customer hasn't bought. Companions travel to the
+    customer in short lists, one row for many, since they are most of what is
+    shuffled.
     """
     frequent, companions = _bought_together(_baskets(shop), min_orders)
-    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "companion_id")).alias("_place")
-    rules = companions.join(frequent, "product_id").select("product_id", "companion_id", (F.col("pairs") / F.col("_orders")).alias("score"))
-    rules = rules.select("*", place).select("*", _every_share())
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("pairs"), "companion_id")) - 1
+    placed = companions.join(frequent, "product_id").withColumn("_place", place).withColumn("_before", F.expr(f"_place - _place % {LISTED}"))
+    listed = F.sort_array(F.collect_list(F.struct("_place", "companion_id", "pairs")))
+    lists = placed.groupBy("product_id", "_orders", "_before").agg(listed.alias("_listed")).select("*", _every_share())
     bought = realised_lines(shop.orders).join(shop.customers, "customer_id", "left_semi").select("customer_id", "product_id").distinct()
-    sized = bought.withColumn("_bought", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))).withColumn("_share", _share_of("customer_id"))
-    reasons = sized.join(rules, ["product_id", "_share"]).where(F.col("_place") <= F.col("_bought") + n)
-    best = F.max(F.struct("score", (-F.col("product_id")).alias("_reason"))).alias("_best")
+    others = F.count(F.lit(1)).over(Window.partitionBy("customer_id")) - 1
+    sized = bought.withColumn("_others", others).withColumn("_share", _share_of("customer_id"))
+    # The bought product stands in its own list, without a number. Whatever has companions is a companion, so none is missed.
+    counting = F.slice("_listed", F.lit(1), (F.col("_others") + n - F.col("_before")).cast("int"))
+    itself = F.struct(F.lit(-1).alias("_place"), F.col("product_id").alias("companion_id"), F.lit(None).cast("bigint").alias("pairs"))
+    offers = sized.join(lists, ["product_id", "_share"]).where(F.col("_before") < F.col("_others") + n).withColumn("_listed", F.array_append(counting, itself))
+    parted = offers.withColumn("_part", F.explode(F.array_distinct(F.transform("_listed", _part_of))))
+    parted = parted.withColumn("_listed", F.filter("_listed", lambda offer: _part_of(offer) == F.col("_part")))
+    sent = parted.select(
+        "customer_id", "_part", "product_id", "_orders", F.col("_listed.companion_id").alias("_companions"), F.col("_listed.pairs").alias("_pairs")
+    ).repartition(shop.customers.count() // CUSTOMERS_A_PART + 1, "customer_id", "_part")
+    score = F.col("pairs") / F.col("_orders")
+    best = F.max(F.struct(score.isNull().alias("_bought"), score.alias("score"), (-F.col("product_id")).alias("_reason"))).alias("_best")
     scored = (
-        reasons.groupBy("customer_id", F.col("companion_id").alias("product_id")).agg(best)
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        sent.select("customer_id", "_part", "product_id", "_orders", F.inline(F.arrays_zip("_companions", "_pairs")).alias("companion_id", "pairs"))
+        .groupBy("customer_id", "_part", F.col("companion_id").alias("product_id")).agg(best)
+        .where(~F.col("_best._bought"))
         .select("customer_id", "product_id", (-F.col("_best._reason")).alias("because_of"), "_best.score")
     )
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))

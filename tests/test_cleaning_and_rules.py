@@ -6,8 +6,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from storelens.plans import products
 from storelens.plans.combined import combined_sales
-from storelens.plans.products import PRODUCT_ASSOCIATION_RULES_SQL, _baskets, product_association_rules
+from storelens.plans.products import CUSTOMER_RECOMMENDATIONS_SQL, PRODUCT_ASSOCIATION_RULES_SQL, _baskets, customer_recommendations, product_association_rules
 from storelens.plans.quality import clean_order_lines
 from storelens.sources.tables import read_shop
 from tests.test_golden import make_shop, rows
@@ -63,6 +64,36 @@ def test_association_rules_match_sql(spark):
     assert all(a == pytest.approx(b) for g, w in zip(got, want) for a, b in zip(g[5:], w[5:]))
 
 
+@pytest.mark.parametrize(("listed", "many"), [(16, 1000), (2, 3)])
+def test_customer_recommendations(spark, monkeypatch, listed, many):
+    """Suggestions match the SQL, also where lists are cut and large customers are dealt into parts."""
+    import duckdb
+
+    monkeypatch.setattr(products, "LISTED", listed)
+    monkeypatch.setattr(products, "MANY_BOUGHT", many)
+    # Made-up orders of 2 to 5 of 24 products; customer 1 places every fourth one.
+    bought = [(o, 1 if o % 4 == 0 else 2 + o % 60, (o * o + k * (o % 7 + 1)) % 24) for o in range(1500) for k in range(2 + o % 4)]
+    shop = make_shop(spark, [(o, c, p, 1, "2023-01-31", "Shipped") for o, c, p in bought])
+    shop = replace(
+        shop,
+        customers=spark.range(1, 60).withColumnRenamed("id", "customer_id"),
+        products=spark.range(23).selectExpr("id AS product_id", "concat('Product ', id) AS product_name"),
+    )
+    db = duckdb.connect()
+    for name, table in (("shop_order_lines", shop.orders), ("shop_products", shop.products), ("shop_customers", shop.customers)):
+        db.register(name, table.toPandas())
+    got = customer_recommendations(shop)
+    want = sorted(db.execute(CUSTOMER_RECOMMENDATIONS_SQL).fetchall())
+    assert sorted(tuple(r) for r in got.collect()) == want and len(want) > 100
+
+
+def test_suggestions_travel_in_lists(spark):
+    """Companions are unpacked only after they were sent to their customers."""
+    plan = customer_recommendations(make_shop(spark))._jdf.queryExecution().executedPlan().toString()
+    unpacked, sent, _ = plan.partition("REPARTITION_BY_NUM")
+    assert sent and "inline(arrays_zip" in unpacked
+
+
 def test_combined_sales(spark):
     """Both shops use the same ids; names that look alike meet."""
     lines = [(1, 1, 1, 2, "2023-01-31", " delivered\t"), (1, 1, 1, 2, "2023-01-31", "Delivered"), (3, 99, 1, 1, "2023-01-31", "Shipped"), (4, 1, 3, 1, "2023-01-31", "Returned")]
