@@ -27,6 +27,42 @@ def test_clean_order_lines(spark):
         (3, "unknown_status"), (4, "unknown_status"), (5, "null_quantity"), (6, "unknown_customer"), (7, "unknown_product")]
 
 
+def test_quarantine_keeps_repeats_and_odd_ids(spark):
+    """Lines stay as often as received, also if ids are missing or stand twice in the tables."""
+    lines = [(1, 1, 99, 1, "2023-01-31", "Shipped")] * 2 + [(2, 99, 1, 1, "2023-01-31", "Shipped"), (3, None, 1, 1, "2023-01-31", "Shipped"), (4, 1, None, 1, "2023-01-31", "Shipped")]
+    shop = make_shop(spark, lines)
+    nobody, nothing = (table.limit(1).withColumn(key, F.lit(None).cast("bigint")) for table, key in ((shop.customers, "customer_id"), (shop.products, "product_id")))
+    shop = replace(shop, customers=shop.customers.union(shop.customers).union(nobody), products=shop.products.union(shop.products).union(nothing))
+    clean, quarantined = clean_order_lines(shop)
+    assert clean.count() == 0 and quarantined.columns == [*shop.orders.columns, "reason"]
+    assert sorted(rows(quarantined, "order_id", "reason")) == [
+        (1, "unknown_product"), (1, "unknown_product"), (2, "unknown_customer"), (3, "unknown_customer"), (4, "unknown_product")]
+
+
+def test_cleaning_reads_lines_once_for_each_side(spark, scratch):
+    shop = make_shop(spark, [(1, 1, 1, 2, "2023-01-31", "Shipped")])
+    shop.orders.write.parquet(f"{scratch}/received")
+    for side in clean_order_lines(replace(shop, orders=spark.read.parquet(f"{scratch}/received"))):
+        assert side._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_quarantine_splits_hot_customers(spark):
+    """A customer with a fifth of all lines doesn't land in one task."""
+    shop = make_shop(spark)
+    lines = spark.range(200_000).selectExpr("id AS order_id", "if(id % 5 = 0, 7, id) AS customer_id", "1L AS product_id", "1 AS quantity", "'Shipped' AS status")
+    small = {"autoBroadcastJoinThreshold": -1, "shuffle.partitions": 40, "adaptive.advisoryPartitionSizeInBytes": 4096, "adaptive.skewJoin.skewedPartitionThresholdInBytes": 8192}
+    before = {key: spark.conf.get(f"spark.sql.{key}") for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(f"spark.sql.{key}", value)
+        quarantined = clean_order_lines(replace(shop, orders=lines, customers=spark.range(100_000).toDF("customer_id")))[1]
+        assert len(quarantined.collect()) == 80_000
+        assert "skew=true" in quarantined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(f"spark.sql.{key}", value)
+
+
 def held_while_reading(lines):
     """Whether lines are collected by order in the tasks that read them, whose memory grows with their files."""
     _, dealt, below = lines._jdf.queryExecution().executedPlan().toString().partition("REPARTITION_BY_COL")
